@@ -9,9 +9,26 @@ is today's date in the session time zone). Use the functions in
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, complaints, customers, inventory, notices, quality, rankings, trends
+from tillroll import schema as S
+from tillroll.plans import (
+    approx,
+    catalog,
+    complaints,
+    customers,
+    inventory,
+    loads,
+    models,
+    notices,
+    quality,
+    rankings,
+    trends,
+)
+from tillroll.session import default_output_dir
 from tillroll.sources.tables import RetailTables
 
 
@@ -19,6 +36,13 @@ def _tables(spark: SparkSession, source_dir: str) -> RetailTables:
     return RetailTables.read(spark, source_dir)
 
 
+def output_dir(spark: SparkSession, source_dir: str) -> str:
+    """Folder for the tables a job writes: under the session's warehouse, one per source folder."""
+    source = os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    return os.path.join(default_output_dir(spark), f"{os.path.basename(source)}-{tag}")
+
+
 # Customers and promotions
 def oldest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.oldest_customers(_tables(spark, source_dir))
@@ -261,3 +285,51 @@ def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_spend_segments(_tables(spark, source_dir))
+
+
+# Identity resolution and models
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_identity_groups(_tables(spark, source_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(_tables(spark, source_dir))
+
+
+def complaint_resolution_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.complaint_resolution_model(_tables(spark, source_dir))
+
+
+def weekly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.weekly_sales_forecast(_tables(spark, source_dir))
+
+
+# Loads: write the conformed tables under output_dir(spark, source_dir)
+def _load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    target = os.path.join(output_dir(spark, source_dir), "conformed")
+    return loads.load_table(_tables(spark, source_dir), table, target)
+
+
+def load_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.PRODUCT_CATEGORY)
+
+
+def load_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.CUSTOMER_DIM)
+
+
+def load_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.PRODUCT_DIM)
+
+
+def load_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.COMPLAINTS)
+
+
+def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, S.SALES)
+
+
+# SQL catalog
+def sql_catalog_registration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.register_catalog(_tables(spark, source_dir))

@@ -173,3 +173,36 @@ def channel_spend(t: RetailTables) -> DataFrame:
 def state_city_sales(t: RetailTables) -> DataFrame:
     """Buyers, purchases and spend per state and city of the customer."""
     return _spend_by(t, "state", "city").select("state", "city", "buyers", "purchases", "total_amount")
+
+
+def identity_keys(t: RetailTables) -> DataFrame:
+    """Attribute values that tie customer ids together: a normalised e-mail, or name and birth date.
+
+    E-mails are compared trimmed and lower-cased; names exactly. A null e-mail,
+    name or birth date ties nothing.
+    """
+    email = F.lower(F.trim(F.col("email")))
+    by_email = t.customers.where(email.isNotNull()).select(
+        "customer_id", F.concat(F.lit("email:"), email).alias("key")
+    )
+    by_person = t.customers.where(F.col("customer_name").isNotNull() & F.col("birthdate").isNotNull()).select(
+        "customer_id",
+        F.concat(F.lit("person:"), F.col("birthdate").cast("string"), F.lit(":"), F.col("customer_name")).alias("key"),
+    )
+    return by_email.unionByName(by_person)
+
+
+def customer_identity_groups(t: RetailTables) -> DataFrame:
+    """Groups of customer ids that are probably one person, with group id and size.
+
+    Ids sharing a normalised e-mail, or the same name and birth date, are
+    linked; groups are the connected components of those links. ``group_id`` is
+    the smallest id in the group.
+    """
+    from tillroll.operators.components import connected_components
+
+    ids = t.customers.select("customer_id")
+    groups = connected_components(ids, identity_keys(t), entity="customer_id", key="key")
+    groups = groups.withColumnRenamed("component", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
