@@ -30,6 +30,7 @@ from tillroll.plans import (
 )
 from tillroll.session import default_output_dir
 from tillroll.sources.tables import RetailTables
+from tillroll.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, source_dir: str) -> RetailTables:
@@ -333,3 +334,31 @@ def load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # SQL catalog
 def sql_catalog_registration(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.register_catalog(_tables(spark, source_dir))
+
+
+# Streaming: the source folder is the landing folder of the sales feed
+def _stream_target(spark: SparkSession, source_dir: str) -> str:
+    return os.path.join(output_dir(spark, source_dir), "stream")
+
+
+def sales_fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.incremental_sales_load(spark, source_dir, _stream_target(spark, source_dir))
+
+
+def stream_weekly_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.weekly_sales_totals(spark, source_dir, _stream_target(spark, source_dir))
+
+
+def stream_daily_usage_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.daily_usage_totals(spark, source_dir, _stream_target(spark, source_dir))
+
+
+def stream_bulk_order_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.bulk_order_notices(spark, source_dir, source_dir, _stream_target(spark, source_dir))
+
+
+# The whole daily job
+def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.refresh import daily_report_refresh as refresh
+
+    return refresh(_tables(spark, source_dir), os.path.join(output_dir(spark, source_dir), "daily"))
