@@ -28,13 +28,17 @@ COUPON_TEXT = (
 def oldest_customers(t: RetailTables, k: int = 5) -> DataFrame:
     """The ``k`` customers with the earliest joining year (tenure, not age).
 
-    Null years come first; ties are broken by ``customer_id``.
+    Null years come first; ties are broken by ``customer_id``. Copies of a
+    customer row are collapsed on the two numeric columns only (a hash
+    aggregation), the first ``k`` are taken with a distributed top-k, and only
+    those ``k`` customers' names are looked up.
     """
-    return (
-        t.customers.select("customer_id", "customer_name", "customer_since")
-        .orderBy(F.col("customer_since").asc_nulls_first(), F.col("customer_id").asc())
-        .limit(k)
-    )
+    order = [F.col("customer_since").asc_nulls_first(), F.col("customer_id").asc()]
+    first = t.customer_dim.select("customer_id", "customer_since").distinct().orderBy(*order).limit(k)
+    names = t.customer_dim.select("customer_id", "customer_name").join(
+        F.broadcast(first.select("customer_id")), "customer_id", "left_semi"
+    ).dropDuplicates(["customer_id"])
+    return first.join(names, "customer_id").select("customer_id", "customer_name", "customer_since").orderBy(*order)
 
 
 def customer_totals(t: RetailTables, *keys: str, usage: str | None = None) -> DataFrame:

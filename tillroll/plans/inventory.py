@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_of_date
+from tillroll.operators.replicate import expand_counts
 from tillroll.sources.tables import RetailTables
 
 
@@ -72,7 +73,7 @@ def monthly_category_demand(t: RetailTables, by_year: bool = False) -> DataFrame
 
 
 def _sold_products_with_category(t: RetailTables) -> DataFrame:
-    sold = t.sales.select("product_id").distinct()
+    sold = t.sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("sales"))
     return (
         sold.join(t.products.select("product_id", "product_name", "price", "category_id"), "product_id")
         .join(_categories(t), "category_id")
@@ -89,13 +90,14 @@ def priciest_sold_products(t: RetailTables) -> DataFrame:
 def priciest_sold_per_category(t: RetailTables) -> DataFrame:
     """The top-priced sold products of each category, one row per sale of them.
 
-    The per-sale rows come from joining the sales with the (small) set of
-    leading products, so a leader sold very often is spread over the tasks that
-    scan the sales instead of being expanded inside one task.
+    Each leading product's row is repeated once per sale by
+    :func:`~tillroll.operators.replicate.expand_counts`, which spreads a leader
+    sold very often over many tasks; the sales themselves are never joined.
     """
-    leaders = priciest_sold_products(t).select("product_id", "category_name", "product_name", "price")
-    per_sale = t.sales.select("product_id").join(leaders, "product_id")
-    return per_sale.select(F.lit(1).alias("rank"), "category_name", "product_name", "price")
+    leaders = priciest_sold_products(t).select(
+        F.lit(1).alias("rank"), "category_name", "product_name", "price", "sales"
+    )
+    return expand_counts(leaders, "sales")
 
 
 def priciest_sold_per_category_distinct(t: RetailTables) -> DataFrame:
@@ -190,20 +192,32 @@ def category_scorecard(t: RetailTables) -> DataFrame:
     )
 
 
+def _customer_categories(t: RetailTables) -> DataFrame:
+    """Sales per customer and category id (unknown products drop out).
+
+    Sales are first counted per customer and product, so a customer who buys
+    the same product many times adds one row per map task; only then do they
+    meet the product table.
+    """
+    per_product = t.sales.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_product.join(t.products.select("product_id", "category_id"), "product_id")
+        .groupBy("customer_id", "category_id")
+        .agg(F.sum("n").cast("bigint").alias("purchases"))
+    )
+
+
 def customer_favourite_category(t: RetailTables) -> DataFrame:
     """For each buying customer, the categories bought most often; ties all kept.
 
-    Counts are taken per customer and category (at most one row per category
-    for a customer, however many purchases the customer makes); the maximum per
-    customer is then a small grouped aggregate.
+    Counts are per customer and category (at most one row per category for a
+    customer, however many purchases the customer makes); the maximum per
+    customer is a grouped aggregate followed by a semi join.
     """
-    per_sale = t.sales.select("customer_id", "product_id").join(
-        t.products.select("product_id", "category_id"), "product_id"
-    )
-    counts = per_sale.groupBy("customer_id", "category_id").agg(F.count(F.lit(1)).alias("purchases"))
+    counts = _customer_categories(t).join(_categories(t), "category_id")
     best = counts.groupBy("customer_id").agg(F.max("purchases").alias("purchases"))
     favourite = counts.join(best, ["customer_id", "purchases"], "left_semi")
-    return favourite.join(_categories(t), "category_id").select("customer_id", "category_name", "purchases")
+    return favourite.select("customer_id", "category_name", "purchases")
 
 
 def category_pair_affinity(t: RetailTables) -> DataFrame:
@@ -213,10 +227,12 @@ def category_pair_affinity(t: RetailTables) -> DataFrame:
     collapsed into a count per distinct set; pairs are expanded once per
     distinct set rather than once per customer, then summed.
     """
-    per_sale = t.sales.select("customer_id", "product_id").join(
-        t.products.select("product_id", "category_id"), "product_id"
+    bought = (
+        _customer_categories(t)
+        .join(_categories(t), "category_id")
+        .select("customer_id", "category_name")
+        .distinct()
     )
-    bought = per_sale.join(_categories(t), "category_id").select("customer_id", "category_name").distinct()
     baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("category_name")).alias("basket"))
     shapes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("buyers"))
     pairs = F.expr(

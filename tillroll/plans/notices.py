@@ -1,9 +1,11 @@
 """Age-band sales and customer notices (delivery delays, delay images).
 
-Notices are one row per qualifying sale. They come from joining the sales with
-the customer table on ``customer_id``; with adaptive execution on, a buyer who
-accounts for a large share of sales is split over several tasks by the skew
-join handling instead of landing in one.
+Notices are one row per qualifying sale, but their text depends only on the
+customer. Qualifying sales are therefore counted per customer (a partial
+aggregation, so a buyer with a large share of all sales costs one row per map
+task), joined one-to-one with the customer table, and each customer's notice
+is then repeated once per sale with :func:`~tillroll.operators.replicate.expand_counts`,
+which spreads the copies of a very frequent buyer over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from tillroll.functions.columns import (
     delay_image as delay_image_label,
     full_address,
 )
+from tillroll.operators.replicate import expand_counts
 from tillroll.sources.tables import RetailTables
 
 OPEN_QUOTE = "“"
@@ -68,9 +71,14 @@ def bulk_order_messages(
     inclusive: bool = False,
 ) -> DataFrame:
     """A delivery-delay notice per bulk sale (quantity above ``threshold``)."""
-    bulk = bulk_sales(t.sales, threshold, inclusive).select("customer_id")
+    per_customer = bulk_sales(t.sales, threshold, inclusive).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sales")
+    )
     addresses = t.customers.select("customer_id", "address", "city", "state", "pincode")
-    return bulk.join(addresses, "customer_id").select(delay_message(as_of_date(as_of), delay_days).alias("message"))
+    notices = per_customer.join(addresses, "customer_id").select(
+        delay_message(as_of_date(as_of), delay_days).alias("message"), "sales"
+    )
+    return expand_counts(notices, "sales")
 
 
 def bulk_order_messages_inclusive(
@@ -95,7 +103,10 @@ def delay_image(
         day = dt.date.fromisoformat(birthdate) if isinstance(birthdate, str) else birthdate
         customers = customers.where(F.col("birthdate") == F.lit(day))
     band = age_segment(age_years("birthdate", as_of))
-    per_sale = t.sales.select("customer_id").join(customers, "customer_id")
-    return per_sale.select("customer_id", band.alias("age_segment")).withColumn(
-        "image", delay_image_label("age_segment")
+    per_customer = t.sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
+    labelled = (
+        per_customer.join(customers, "customer_id")
+        .select("customer_id", band.alias("age_segment"), "sales")
+        .withColumn("image", delay_image_label("age_segment"))
     )
+    return expand_counts(labelled.select("customer_id", "age_segment", "image", "sales"), "sales")
