@@ -66,3 +66,24 @@ def test_one_hot_value_does_not_change_ranks(spark):
     ranked = {r["id"]: (r["rank"], r["dense_rank"]) for r in with_value_ranks(df, "v").collect()}
     assert ranked[0] == (593, 593)  # 592 values 8..599 are larger
     assert ranked[1000 + 6] == (894, 594)  # 300 sevens and the 593 values 7..599 are larger
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    data=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 4))), min_size=1, max_size=50),
+    descending=st.booleans(),
+)
+def test_partitioned_ranks_match_windows(spark, data, descending):
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(data)], "id long, g string, v long")
+    key = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    w = Window.partitionBy("g").orderBy(key)
+    expected = {
+        r["id"]: (r["r"], r["d"], r["n"])
+        for r in df.select(
+            "id", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"),
+            F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"),
+        ).collect()
+    }
+    ranked = with_value_ranks(df, "v", descending=descending, nulls_last=True, partition_by=["g"])
+    got = {r["id"]: (r["rank"], r["dense_rank"], r["rows"]) for r in ranked.collect()}
+    assert got == expected

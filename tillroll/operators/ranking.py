@@ -127,31 +127,57 @@ def row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number")
     )
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def value_ranks(
     df: DataFrame,
     measure: str,
     descending: bool = True,
     nulls_last: bool = True,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Ranks of each distinct value of ``measure`` among all rows of ``df``.
+    """Ranks of each distinct value of ``measure`` among the rows of ``df``.
+
+    Returns one row per distinct value (null included) -- per group of
+    ``partition_by`` when given -- with ``rank`` (1 plus the number of rows
+    ordered strictly before the value), ``dense_rank`` (1 plus the number of
+    distinct values before it) and ``rows`` (the number of rows, ``n``).
 
-    Returns one row per distinct value (null included) with ``rank`` (1 plus the
-    number of rows ordered strictly before the value), ``dense_rank`` (1 plus the
-    number of distinct values before it) and ``rows`` (the number of rows of
-    ``df``, ``n``).
+    Groups are ranked in the same single global ordering (group keys first);
+    each group's ranks are its global positions minus the group's first
+    position, so a group holding most of the rows is still spread over many
+    range partitions.
     """
-    counts = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = list(partition_by)
+    counts = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_rows"))
     c = F.col(measure)
     if descending:
         key = c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
     else:
         key = c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
-    positioned = ordered_positions(counts, [key], weight="_rows")
-    return positioned.select(
+    order = [F.col(k).asc_nulls_first() for k in keys] + [key]
+    positioned = ordered_positions(counts, order, weight="_rows")
+    if not keys:
+        return positioned.select(
+            measure,
+            (F.col(BEFORE) + 1).cast("bigint").alias("rank"),
+            (F.col(POS) + 1).cast("bigint").alias("dense_rank"),
+            F.col(TOTAL).cast("bigint").alias("rows"),
+        )
+    starts = positioned.groupBy(*keys).agg(
+        F.min(POS).alias("_pos0"), F.min(BEFORE).alias("_before0"), F.sum("_rows").alias("_group_rows")
+    )
+    joined = _null_safe_join(positioned, starts, keys)
+    return joined.select(
+        *keys,
         measure,
-        (F.col(BEFORE) + 1).cast("bigint").alias("rank"),
-        (F.col(POS) + 1).cast("bigint").alias("dense_rank"),
-        F.col(TOTAL).cast("bigint").alias("rows"),
+        (F.col(BEFORE) - F.col("_before0") + 1).cast("bigint").alias("rank"),
+        (F.col(POS) - F.col("_pos0") + 1).cast("bigint").alias("dense_rank"),
+        F.col("_group_rows").cast("bigint").alias("rows"),
     )
 
 
@@ -160,10 +186,11 @@ def with_value_ranks(
     measure: str,
     descending: bool = True,
     nulls_last: bool = True,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` with ``rank``, ``dense_rank`` and ``rows`` of its ``measure`` value attached."""
-    ranks = value_ranks(df, measure, descending, nulls_last).withColumnRenamed(measure, "_value")
-    return df.join(ranks, df[measure].eqNullSafe(ranks["_value"]), "inner").drop("_value")
+    ranks = value_ranks(df, measure, descending, nulls_last, partition_by)
+    return _null_safe_join(df, ranks, [*partition_by, measure])
 
 
 def percent_rank(rank: Column | str, rows: Column | str, scale: int = 1) -> Column:
