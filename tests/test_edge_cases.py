@@ -319,3 +319,28 @@ def test_empty_tables_keep_schemas(spark):
 def test_half_amounts_round_up(spark, value):
     t = retail(spark, customers=[customer(1, "A")], sales=[sale(1, float(value))])
     assert rows(customers.top_customers(t))[0][2] == int(float(value)) + 1
+
+
+def test_return_window_exposure_by_day(spark):
+    t = retail(
+        spark,
+        categories=[
+            {"category_id": 1, "category_name": "Dairy", "return_exchange_days": 0},
+            {"category_id": 2, "category_name": "Toys", "return_exchange_days": 2},
+        ],
+        products=[
+            {"product_id": "M", "product_name": "milk", "price": 50, "in_inventory": D(2022, 1, 1), "category_id": 1},
+            {"product_id": "K", "product_name": "kite", "price": 500, "in_inventory": D(2022, 1, 1), "category_id": 2},
+        ],
+        sales=[
+            sale(1, 50, D(2024, 3, 1), product_id="M"),
+            sale(1, 500, D(2024, 3, 1), product_id="K"),
+            sale(2, None, D(2024, 3, 2), product_id="K"),
+            sale(3, 999, D(2024, 3, 2), product_id="unknown"),
+            sale(4, 500, D(2024, 3, 9), product_id="K"),
+        ],
+    )
+    assert rows(inventory.return_window_exposure(t), "exposure_date") == [
+        (D(2024, 3, 1), 2, 550), (D(2024, 3, 2), 2, 500), (D(2024, 3, 3), 2, 500), (D(2024, 3, 4), 1, 0),
+        (D(2024, 3, 9), 1, 500), (D(2024, 3, 10), 1, 500), (D(2024, 3, 11), 1, 500),
+    ]

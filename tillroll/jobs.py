@@ -362,3 +362,8 @@ def daily_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.refresh import daily_report_refresh as refresh
 
     return refresh(_tables(spark, source_dir), os.path.join(output_dir(spark, source_dir), "daily"))
+
+
+# Reports of this library beyond the original workload
+def return_window_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.return_window_exposure(_tables(spark, source_dir))

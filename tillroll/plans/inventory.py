@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_of_date
@@ -243,3 +243,42 @@ def category_pair_affinity(t: RetailTables) -> DataFrame:
     return exploded.groupBy(
         F.col("pair.a").alias("category_a"), F.col("pair.b").alias("category_b")
     ).agg(F.sum("buyers").cast("bigint").alias("buyers"))
+
+
+def return_window_exposure(t: RetailTables) -> DataFrame:
+    """Per calendar day, the sales still inside their return or exchange window and their value.
+
+    A sale can be returned from its purchase day through ``return_exchange_days``
+    days later (its category's window; 0 means the purchase day only). Sales of
+    unknown products or categories drop out; null amounts add no value.
+
+    Sales are aggregated per purchase day and window length, turned into a
+    +count on the purchase day and a -count on the day after the window
+    closes, and summed over a calendar of days. The work after the first
+    aggregation is bounded by the number of calendar days.
+    """
+    windows = F.broadcast(t.categories.select("category_id", "return_exchange_days"))
+    per_day = (
+        t.sales.groupBy("product_id", "purchase_date")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount_paid"), F.lit(0)).alias("amount"))
+        .join(t.products.select("product_id", "category_id"), "product_id")
+        .join(windows, "category_id")
+        .groupBy("purchase_date", "return_exchange_days")
+        .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    )
+    opened = per_day.select(F.col("purchase_date").alias("day"), "n", "amount")
+    closed = per_day.select(
+        F.date_add("purchase_date", F.col("return_exchange_days") + 1).alias("day"),
+        (-F.col("n")).alias("n"),
+        (-F.col("amount")).alias("amount"),
+    )
+    changes = opened.unionByName(closed).groupBy("day").agg(F.sum("n").alias("dn"), F.sum("amount").alias("da"))
+    span = changes.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    exposure = calendar.join(changes, "day", "left").select(
+        F.col("day").alias("exposure_date"),
+        F.sum(F.coalesce("dn", F.lit(0))).over(running).cast("bigint").alias("open_sales"),
+        F.sum(F.coalesce("da", F.lit(0))).over(running).cast("bigint").alias("open_amount"),
+    )
+    return exposure.where(F.col("open_sales") > 0)

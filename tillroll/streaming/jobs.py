@@ -6,7 +6,7 @@
 * :func:`daily_usage_totals` totals on-time rows per day and usage and closes
   each day seven days after it ends; late rows go to a late-row table.
 * :func:`bulk_order_notices` writes a delay notice to an outbox for each bulk
-  purchase as its row arrives.
+  purchase as its row arrives (one partition per micro-batch).
 
 Each job takes a landing folder and a target folder. With ``once=True`` it
 processes the data available now, stops and returns the resulting table; with
@@ -194,24 +194,33 @@ def bulk_order_notices(
 ) -> DataFrame:
     """Write a delivery-delay notice to the outbox for each arriving bulk sale.
 
-    Arriving sales are joined with the customer table (a static lookup, one row
-    per customer id) in every micro-batch. The notice's date is the UTC date of
-    the row's arrival plus ``delay_days``. The outbox is a file sink, so each
-    notice is written once across restarts.
+    Each micro-batch's bulk sales are joined with the customer table (one row
+    per customer id) inside ``foreachBatch``, where the batch runs as an
+    ordinary batch query, so adaptive execution can broadcast a small lookup
+    or split a buyer with very many rows in the batch. The notice's date is
+    the UTC date of the row's arrival plus ``delay_days``. Each batch
+    overwrites only its own ``batch_id`` partition of the outbox, so a batch
+    replayed after a failure replaces its notices instead of repeating them.
     """
     out, checkpoint = paths(target_dir, "bulk_order_outbox")
     customers = conform_customers(read_raw(spark, customer_dir, S.CUSTOMER_DIM)).select(
         "customer_id", "address", "city", "state", "pincode"
     )
-    bulk = bulk_sales(conform_sales(sales_stream(spark, landing_dir, files_per_batch)), threshold)
-    notices = bulk.join(customers, "customer_id").select(
-        "customer_id",
-        "purchase_date",
-        "loaded_at",
-        delay_message(utc_date("loaded_at"), delay_days).alias("message"),
-    )
-    query = start(notices.writeStream.format("parquet").option("path", out), checkpoint, once)
+    write_partition = overwrite_batch_partition(out)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        bulk = bulk_sales(conform_sales(batch), threshold)
+        notices = bulk.join(customers, "customer_id").select(
+            "customer_id",
+            "purchase_date",
+            "loaded_at",
+            delay_message(utc_date("loaded_at"), delay_days).alias("message"),
+        )
+        write_partition(notices, batch_id)
+
+    arriving = sales_stream(spark, landing_dir, files_per_batch)
+    query = start(arriving.writeStream.foreachBatch(send), checkpoint, once)
     if not once:
         return query
     run_to_end(query)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
