@@ -344,3 +344,25 @@ def test_return_window_exposure_by_day(spark):
         (D(2024, 3, 1), 2, 550), (D(2024, 3, 2), 2, 500), (D(2024, 3, 3), 2, 500), (D(2024, 3, 4), 1, 0),
         (D(2024, 3, 9), 1, 500), (D(2024, 3, 10), 1, 500), (D(2024, 3, 11), 1, 500),
     ]
+
+
+def test_customer_purchase_gaps_against_brute_force(spark):
+    days = {
+        1: [D(2024, 1, 1), D(2024, 1, 1), D(2024, 1, 4), D(2024, 1, 14)],
+        2: [D(2023, 5, 5)],
+        3: [D(2024, 2, 10), D(2024, 2, 1), D(2024, 2, 3), D(2024, 2, 2), D(2024, 3, 1)],
+        4: [D(2022, 12, 31), D(2023, 1, 1), D(2023, 1, 1)],
+    }
+    sales = [sale(c, None if i == 0 else 10.0, d) for c, ds in days.items() for i, d in enumerate(ds)]
+    t = retail(spark, sales=sales)
+    as_of = D(2024, 3, 31)
+
+    def expected(c):
+        distinct = sorted(set(days[c]))
+        gaps = sorted((b - a).days for a, b in zip(distinct, distinct[1:]))
+        m = len(gaps)
+        median = None if m == 0 else float(gaps[m // 2]) if m % 2 else (gaps[m // 2 - 1] + gaps[m // 2]) / 2
+        return (c, len(distinct), median, distinct[-1], (as_of - distinct[-1]).days)
+
+    got = rows(customers.customer_purchase_gaps(t, as_of), "customer_id")
+    assert got == [expected(c) for c in sorted(days)]

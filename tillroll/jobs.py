@@ -81,6 +81,10 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_360(_tables(spark, source_dir))
 
 
+def customer_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_purchase_gaps(_tables(spark, source_dir))
+
+
 def cohort_spend_by_joining_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cohort_spend_by_joining_year(_tables(spark, source_dir))
 

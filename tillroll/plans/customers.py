@@ -148,6 +148,42 @@ def customer_360(t: RetailTables, as_of: dt.date | str | None = None) -> DataFra
     )
 
 
+def customer_purchase_gaps(t: RetailTables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per buying customer, the median number of days between consecutive purchase days.
+
+    Several purchases on one day count as one purchase day. A customer with a
+    single purchase day has no gap (null median). ``days_since_last`` is the
+    distance from the last purchase day to ``as_of``; set beside the median gap
+    it flags customers who are overdue, for churn alerts.
+
+    Each customer's distinct purchase days are gathered with a map-side partial
+    aggregation, so a buyer who makes a large share of all sales ships one set
+    per map task, and the set is bounded by the calendar span of the data (one
+    entry per day), not by the number of sales. Gaps and their median are then
+    computed inside each row with array functions, after a single shuffle on
+    ``customer_id``.
+    """
+    days = t.sales.groupBy("customer_id").agg(F.array_sort(F.collect_set("purchase_date")).alias("days"))
+    gaps = days.select(
+        "customer_id",
+        "days",
+        F.array_sort(F.expr("transform(slice(days, 2, size(days)), (d, i) -> datediff(d, days[i]))")).alias("gaps"),
+    )
+    m = F.size("gaps")
+    half = F.floor(m / 2).cast("int")
+    middle = F.try_element_at("gaps", half + 1)
+    lower = F.try_element_at("gaps", half)
+    median = F.when(m % 2 == 1, middle.cast("double")).when(m > 0, (lower + middle) / 2.0)
+    last = F.element_at("days", -1)
+    return gaps.select(
+        "customer_id",
+        F.size("days").cast("bigint").alias("purchase_days"),
+        median.cast("double").alias("median_gap_days"),
+        last.alias("last_purchase"),
+        F.datediff(as_of_date(as_of), last).alias("days_since_last"),
+    )
+
+
 def _spend_by(t: RetailTables, *attributes: str, per_year: bool = False) -> DataFrame:
     keys = ("purchase_year",) if per_year else ()
     sales = t.sales.withColumn("purchase_year", F.year("purchase_date")) if per_year else t.sales
