@@ -252,10 +252,11 @@ def return_window_exposure(t: RetailTables) -> DataFrame:
     days later (its category's window; 0 means the purchase day only). Sales of
     unknown products or categories drop out; null amounts add no value.
 
-    Sales are aggregated per purchase day and window length, turned into a
-    +count on the purchase day and a -count on the day after the window
-    closes, and summed over a calendar of days. The work after the first
-    aggregation is bounded by the number of calendar days.
+    Sales are aggregated per purchase day and window length, and each such row
+    emits a +count on the purchase day and a -count on the day after the window
+    closes. The changes are summed per day, and running totals over the change
+    days are spread over the days until the next change. The work after the
+    first aggregation is bounded by the number of calendar days.
     """
     windows = F.broadcast(t.categories.select("category_id", "return_exchange_days"))
     per_day = (
@@ -266,19 +267,31 @@ def return_window_exposure(t: RetailTables) -> DataFrame:
         .groupBy("purchase_date", "return_exchange_days")
         .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     )
-    opened = per_day.select(F.col("purchase_date").alias("day"), "n", "amount")
-    closed = per_day.select(
-        F.date_add("purchase_date", F.col("return_exchange_days") + 1).alias("day"),
-        (-F.col("n")).alias("n"),
-        (-F.col("amount")).alias("amount"),
+    events = F.array(
+        F.struct(F.col("purchase_date").alias("day"), F.col("n"), F.col("amount")),
+        F.struct(
+            F.date_add("purchase_date", F.col("return_exchange_days") + 1).alias("day"),
+            (-F.col("n")).alias("n"),
+            (-F.col("amount")).alias("amount"),
+        ),
     )
-    changes = opened.unionByName(closed).groupBy("day").agg(F.sum("n").alias("dn"), F.sum("amount").alias("da"))
-    span = changes.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    exposure = calendar.join(changes, "day", "left").select(
-        F.col("day").alias("exposure_date"),
-        F.sum(F.coalesce("dn", F.lit(0))).over(running).cast("bigint").alias("open_sales"),
-        F.sum(F.coalesce("da", F.lit(0))).over(running).cast("bigint").alias("open_amount"),
+    changes = (
+        per_day.select(F.inline(events))
+        .groupBy("day")
+        .agg(F.sum("n").alias("dn"), F.sum("amount").alias("da"))
+    )
+    ordered = Window.orderBy("day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    spans = changes.select(
+        "day",
+        F.lead("day").over(ordered).alias("next_day"),
+        F.sum("dn").over(running).cast("bigint").alias("open_sales"),
+        F.sum("da").over(running).cast("bigint").alias("open_amount"),
+    ).where(F.col("open_sales") > 0)
+    return spans.select(
+        F.explode(F.sequence("day", F.date_sub(F.coalesce("next_day", F.date_add("day", 1)), 1))).alias(
+            "exposure_date"
+        ),
+        "open_sales",
+        "open_amount",
     )
-    return exposure.where(F.col("open_sales") > 0)
