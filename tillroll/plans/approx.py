@@ -28,6 +28,8 @@ def approx_weekly_distinct_customers(
     HyperLogLog++ (relative standard deviation ``relative_sd``) for every group;
     groups estimated below ``exact_below`` are recounted exactly, which only
     touches the sales of those small groups, so small counts carry no error.
+    The small groups are matched null-safely, so no filter is inferred on the
+    estimate's input and both uses of the estimate share one shuffle.
     """
     weekly = t.sales.select(
         F.year("purchase_date").alias("purchase_year"),
@@ -37,11 +39,12 @@ def approx_weekly_distinct_customers(
     keys = ["purchase_year", "purchase_week"]
     estimate = weekly.groupBy(*keys).agg(F.approx_count_distinct("customer_id", relative_sd).alias("estimate"))
     small = estimate.where(F.col("estimate") < exact_below).select(*keys)
-    exact = (
-        weekly.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("customer_id").alias("exact"))
+    matched = weekly.join(
+        F.broadcast(small.select(*[F.col(k).alias(f"_s_{k}") for k in keys])),
+        [weekly[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys],
+        "left_semi",
     )
+    exact = matched.groupBy(*keys).agg(F.count_distinct("customer_id").alias("exact"))
     return estimate.join(exact, keys, "left").select(
         *keys, F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_customers")
     )
