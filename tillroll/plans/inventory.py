@@ -223,15 +223,16 @@ def customer_favourite_category(t: RetailTables) -> DataFrame:
 def category_pair_affinity(t: RetailTables) -> DataFrame:
     """Customers buying from both categories of each pair of categories.
 
-    Each customer's set of categories (bounded by the number of categories) is
-    collapsed into a count per distinct set; pairs are expanded once per
-    distinct set rather than once per customer, then summed.
+    Sales are first reduced to distinct (customer, product) pairs, which then
+    meet the product and category tables. Each customer's set of category
+    names (bounded by the number of categories, and deduplicated map-side by
+    the partial aggregation) is collapsed into a count per distinct set; pairs
+    are expanded once per distinct set rather than once per customer, then
+    summed.
     """
-    bought = (
-        _customer_categories(t)
-        .join(_categories(t), "category_id")
-        .select("customer_id", "category_name")
-        .distinct()
+    pairs_bought = t.sales.select("customer_id", "product_id").distinct()
+    bought = pairs_bought.join(t.products.select("product_id", "category_id"), "product_id").join(
+        _categories(t), "category_id"
     )
     baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("category_name")).alias("basket"))
     shapes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("buyers"))
