@@ -192,32 +192,31 @@ def category_scorecard(t: RetailTables) -> DataFrame:
     )
 
 
-def _customer_categories(t: RetailTables) -> DataFrame:
-    """Sales per customer and category id (unknown products drop out).
+def customer_favourite_category(t: RetailTables) -> DataFrame:
+    """For each buying customer, the categories bought most often; ties all kept.
 
     Sales are first counted per customer and product, so a customer who buys
     the same product many times adds one row per map task; only then do they
-    meet the product table.
+    meet the product and category tables. Counts per customer and category
+    name are gathered into one list per customer (at most one entry per
+    category, however many purchases the customer makes), and the entries
+    equal to the customer's largest count are kept, so no join back is needed.
     """
     per_product = t.sales.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    return (
+    counts = (
         per_product.join(t.products.select("product_id", "category_id"), "product_id")
-        .groupBy("customer_id", "category_id")
+        .join(_categories(t), "category_id")
+        .groupBy("customer_id", "category_name")
         .agg(F.sum("n").cast("bigint").alias("purchases"))
     )
-
-
-def customer_favourite_category(t: RetailTables) -> DataFrame:
-    """For each buying customer, the categories bought most often; ties all kept.
-
-    Counts are per customer and category (at most one row per category for a
-    customer, however many purchases the customer makes); the maximum per
-    customer is a grouped aggregate followed by a semi join.
-    """
-    counts = _customer_categories(t).join(_categories(t), "category_id")
-    best = counts.groupBy("customer_id").agg(F.max("purchases").alias("purchases"))
-    favourite = counts.join(best, ["customer_id", "purchases"], "left_semi")
-    return favourite.select("customer_id", "category_name", "purchases")
+    per_customer = counts.groupBy("customer_id").agg(
+        F.collect_list(F.struct("category_name", "purchases")).alias("_counts"),
+        F.max("purchases").alias("_top"),
+    )
+    best = per_customer.select(
+        "customer_id", F.inline(F.filter("_counts", lambda c: c["purchases"] == F.col("_top")))
+    )
+    return best.select("customer_id", "category_name", "purchases")
 
 
 def category_pair_affinity(t: RetailTables) -> DataFrame:
