@@ -62,3 +62,19 @@ def test_sales_are_aggregated_before_the_customer_join(t):
     text = plan(customers.channel_spend(t))
     join = text.index("Join")
     assert "partial_sum" in text[join:], "the sales side should be partially aggregated below the join"
+
+
+def test_purchase_gaps_shuffle_once_without_a_window(t):
+    text = plan(customers.customer_purchase_gaps(t, AS_OF))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "Window" not in text
+
+
+def test_return_exposure_needs_no_calendar_join(t):
+    text = plan(inventory.return_window_exposure(t))
+    assert "LeftOuter" not in text and "CartesianProduct" not in text
+
+
+def test_favourite_category_needs_no_join_back(t):
+    text = plan(inventory.customer_favourite_category(t))
+    assert "LeftSemi" not in text
