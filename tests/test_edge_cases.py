@@ -366,3 +366,39 @@ def test_customer_purchase_gaps_against_brute_force(spark):
 
     got = rows(customers.customer_purchase_gaps(t, as_of), "customer_id")
     assert got == [expected(c) for c in sorted(days)]
+
+
+def test_delay_image_bulk_filter_is_inclusive(spark):
+    t = retail(
+        spark,
+        customers=[customer(1, "A", birthdate=D(1990, 5, 5)), customer(2, "B", birthdate=D(2010, 3, 3))],
+        sales=[sale(1, 1, quantity="12"), sale(1, 1, quantity="10"), sale(1, 1, quantity="9.5"),
+               sale(2, 1, quantity="two"), sale(2, 1, quantity=None), sale(2, 1, quantity=" 10 ")],
+    )
+    got = rows(notices.delay_image(t, as_of=AS_OF, min_quantity=10), "customer_id")
+    assert got == [(1, "30-60", "a moving truck")] * 2 + [(2, "10-19", "Puppy")]
+
+
+def test_collation_groups_labels_that_differ_in_case_and_accents(spark):
+    from tillroll.sources.tables import RetailTables, with_collation
+
+    names = ["Late delivery", "LATE DELIVERY", "Láte delivery", "Damaged item", None]
+    t = retail(spark, complaints=[{"complaint_id": f"C{i}", "complaint_name": n} for i, n in enumerate(names)])
+    plain = rows(complaints.complaints_by_type(t), "complaint_count")
+    assert len(plain) == 5
+    collated = RetailTables(*[with_collation(t.raw(name), "UNICODE_CI_AI") for name in
+                              ("product_category", "customer_dim", "product_dim", "complaints", "product_sales_fact")])
+    counts = sorted(r[1] for r in rows(complaints.complaints_by_type(collated), "complaint_count"))
+    assert counts == [1, 1, 3]
+
+
+def test_collated_read_keeps_every_row(spark):
+    from tests.conftest import data_dir
+    from tillroll.sources.tables import RetailTables
+
+    plain = RetailTables.read(spark, data_dir("odd"))
+    collated = RetailTables.read(spark, data_dir("odd"), collation="UNICODE_CI_AI")
+    by_type = complaints.complaints_by_type(collated)
+    total = by_type.agg({"complaint_count": "sum"}).first()[0]
+    assert total == plain.complaints.count()
+    assert by_type.count() <= complaints.complaints_by_type(plain).count()

@@ -92,18 +92,22 @@ def delay_image(
     t: RetailTables,
     as_of: dt.date | str | None = None,
     birthdate: dt.date | str | None = None,
+    min_quantity: float | None = None,
 ) -> DataFrame:
     """Per sale to customers born on ``birthdate`` (all customers if None), the delay image.
 
     The image follows the customer's age band: Puppy for 10-19 and over 60, a
     warehouse person for 20-30 and a moving truck for 30-60; no band, no image.
+    With ``min_quantity``, only bulk sales (readable quantity at least that
+    many units) get an image.
     """
     customers = t.customers.select("customer_id", "birthdate")
     if birthdate is not None:
         day = dt.date.fromisoformat(birthdate) if isinstance(birthdate, str) else birthdate
         customers = customers.where(F.col("birthdate") == F.lit(day))
     band = age_segment(age_years("birthdate", as_of))
-    per_customer = t.sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
+    sales = t.sales if min_quantity is None else bulk_sales(t.sales, min_quantity, inclusive=True)
+    per_customer = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
     labelled = (
         per_customer.join(customers, "customer_id")
         .select("customer_id", band.alias("age_segment"), "sales")

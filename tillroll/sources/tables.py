@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schema as S
 from tillroll.functions.columns import parsed_quantity, rounded_amount
@@ -56,6 +57,22 @@ def conform_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def with_collation(df: DataFrame, collation: str) -> DataFrame:
+    """Every string column compared, grouped and sorted under ``collation``.
+
+    With ``UNICODE_CI_AI``, values that differ only in case or accents are
+    equal. Grouping on a collated string uses a sort aggregation instead of a
+    hash aggregation, so this is an opt-in for data whose labels are not
+    spelled consistently.
+    """
+    return df.select(
+        *[
+            F.collate(F.col(f.name), collation).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 @dataclass
 class RetailTables:
     """Raw retail tables plus their conformed views.
@@ -72,8 +89,12 @@ class RetailTables:
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str) -> RetailTables:
-        return cls(*(read_raw(spark, source_dir, t) for t in S.TABLES))
+    def read(cls, spark: SparkSession, source_dir: str, collation: str | None = None) -> RetailTables:
+        """Read the five tables; ``collation`` (for example ``UNICODE_CI_AI``) applies to all strings."""
+        raw = [read_raw(spark, source_dir, t) for t in S.TABLES]
+        if collation is not None:
+            raw = [with_collation(df, collation) for df in raw]
+        return cls(*raw)
 
     @property
     def spark(self) -> SparkSession:
