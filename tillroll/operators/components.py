@@ -1,16 +1,16 @@
-"""Connected components of entities linked through shared attribute values.
-
-Links are given as memberships ``(entity, key)``: two entities are linked when
-they share a key. The graph is kept bipartite (entities and keys), so a key
-shared by many entities costs one membership per entity instead of one edge
-per pair. Components are found by minimum-label propagation: each round, every
-key takes the smallest label among its entities and every entity the smallest
-label among its keys, until no label changes. The final label of an entity is
-the smallest entity id in its component.
-
-Each round's labels are checkpointed to the session's reliable checkpoint
-folder, so the plan does not grow with the number of rounds and lost executors
-recompute from the last round only.
+"""Connected components by alternating star contraction.
+
+Each round joins every node to the smallest node among its neighbours, first for
+the larger neighbours and then for the smaller ones. The edge count does not grow,
+and long chains fold together in a number of rounds that grows with the logarithm
+of their length, not with the length itself. Rounds go on until nothing changes.
+
+Links given as memberships ``(entity, key)`` become one edge per membership, from
+the entity to the smallest entity of the key, so a key shared by many entities
+never gives an edge per pair.
+
+Each round is checkpointed to the session's reliable checkpoint folder, so the
+plan does not grow and lost executors recompute from the last round only.
 """
 
 from __future__ import annotations
@@ -21,42 +21,38 @@ from pyspark.sql import functions as F
 from tillroll.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    entities: DataFrame,
-    memberships: DataFrame,
-    entity: str = "id",
-    key: str = "key",
-    max_rounds: int = 100,
-) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(a, b)``; a component is its smallest node."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    kept = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    kept = kept.checkpoint()
+    seen = None
+    while True:
+        state = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        both = kept.unionByName(kept.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        kept = small.where("a != b").distinct().checkpoint()
+    roots = kept.select(F.col("b").alias("node")).distinct()
+    return kept.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node"))
+    )
+
+
+def connected_components(entities: DataFrame, memberships: DataFrame, entity: str = "id", key: str = "key") -> DataFrame:
     """Label every entity with the smallest entity id of its component.
 
     ``entities`` has one row per entity (column ``entity``); ``memberships``
     has ``(entity, key)`` rows. Returns ``(entity, component)``.
     """
-    ensure_checkpoint_dir(entities.sparkSession)
-    links = memberships.select(entity, key).where(F.col(key).isNotNull()).distinct()
-    # Keys held by a single entity link nothing.
-    shared = links.groupBy(key).agg(F.count(F.lit(1)).alias("_members")).where(F.col("_members") > 1)
-    links = links.join(shared.select(key), key, "left_semi").checkpoint()
-
-    labels = links.select(entity).distinct().withColumn("_label", F.col(entity)).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, entity).groupBy(key).agg(F.min("_label").alias("_key_label"))
-        offered = links.join(key_label, key).groupBy(entity).agg(F.min("_key_label").alias("_offer"))
-        updated = (
-            labels.join(offered, entity, "left")
-            .select(entity, F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("_label", "_old"), entity).where(
-            F.col("_label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-    return entities.select(entity).join(labels, entity, "left").select(
-        entity, F.coalesce(F.col("_label"), F.col(entity)).alias("component")
+    links = memberships.select(entity, key).where(F.col(key).isNotNull())
+    lowest = links.groupBy(key).agg(F.min(entity).alias("b"), F.max(entity).alias("_high")).where("b != _high")
+    labels = edge_components(links.join(lowest, key).select(F.col(entity).alias("a"), "b"))
+    return entities.select(entity).join(labels.withColumnRenamed("node", entity), entity, "left").select(
+        entity, F.coalesce("component", entity).alias("component")
     )
