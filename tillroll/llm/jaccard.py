@@ -1,7 +1,7 @@
 """Near duplicates by the Jaccard similarity of word n-gram sets.
 
 Two texts link when the intersection of their sets is at least ``percent`` per
-cent of the union. The search for links is exact up to hash collisions:
+cent of the union. The search for links is exact up to collisions of 64-bit text and 32-bit n-gram hashes:
 
 1. N-grams are ordered rare first. Their frequency comes from a table of fixed
    size that counts n-grams by hash, over all documents.
@@ -95,52 +95,65 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _signatures(length: int, percent: int, classes: Callable[[], np.ndarray]):
+def _described(length: int, classes: Callable[[], np.ndarray]):
+    """Set size, content hash and part sizes of each text."""
+
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, grams, bounds in _sets(batch, length, classes()):
-                sizes = np.diff(bounds)
-                # Two sets that link share an n-gram among the first of each.
-                prefix = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
                 parts = np.stack([_summed((grams & U64(PARTS - 1) == k).astype(np.int32), bounds) for k in range(PARTS)], 1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(i, len(sizes)),
-                        pa.array(sizes.astype(np.int32)),
+                        batch["doc_id"].slice(i, len(bounds) - 1),
+                        pa.array(np.diff(bounds).astype(np.int32)),
                         _signed(_summed(tx.mix(grams), bounds)),
-                        _signed(_summed(tx.mix(grams ^ U64(0x5555)), bounds)),
-                        pa.array([grams[a : a + p].tobytes() for a, p in zip(bounds[:-1], prefix, strict=True)], pa.binary()),
                         pa.array([p.tobytes() for p in parts.astype(np.int32)], pa.binary()),
                     ],
-                    ["doc_id", "size", "print1", "print2", "prefix", "parts"],
+                    ["doc_id", "size", "node", "parts"],
                 )
 
     return made
 
 
-def _indexed(shards: int):
-    """Prefix n-grams of each batch of classes, packed by the shard that compares them."""
+def _indexed(length: int, percent: int, classes: Callable[[], np.ndarray], shards: int):
+    """Prefix n-grams of each slice of texts, packed by the shard that compares them.
+
+    Within a shard an n-gram is known by 32 more bits of its hash; a chance match
+    only adds a candidate. Places beyond 65,535 are understated, which does too.
+    """
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = tx.utf8(batch["prefix"])
-            grams, counts = data.copy().view(U64), np.diff(offsets) // 8
-            row = np.repeat(np.arange(len(counts)), counts)
-            place = np.arange(len(grams)) - np.repeat(offsets[:-1] // 8, counts)
-            shard = (tx.mix(grams) % U64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            nodes, sizes = batch["node"].to_numpy(), batch["size"].to_numpy()
-            out = []
-            for k in np.flatnonzero(np.diff(ends)).tolist():
-                at = order[ends[k] : ends[k + 1]]
-                own, index = np.unique(row[at], return_inverse=True)
-                out.append((k, grams[at].tobytes(), place[at].astype(np.int32).tobytes(), index.astype(np.uint16).tobytes(), nodes[own].tobytes(), sizes[own].tobytes()))
-            columns = list(zip(*out, strict=True)) or [()] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                ["shard", "grams", "places", "rows", "nodes", "sizes"],
-            )
+            for _, grams, bounds in _sets(batch, length, classes()):
+                sizes = np.diff(bounds)
+                nodes = _summed(tx.mix(grams), bounds)
+                once = np.zeros(len(sizes), bool)
+                once[np.unique(nodes, return_index=True)[1]] = True
+                # Two sets that link share an n-gram among the first of each.
+                prefix = np.where(once & (sizes > 0), sizes - -(-sizes * percent // 100) + 1, 0)
+                row = np.repeat(np.arange(len(sizes)), prefix)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
+                code = tx.mix(grams[bounds[row] + place])
+                shard = (code % U64(shards)).astype(np.int64)
+                order = np.argsort(shard, kind="stable")
+                ends = np.searchsorted(shard[order], np.arange(shards + 1))
+                out = []
+                for k in np.flatnonzero(np.diff(ends)).tolist():
+                    at = order[ends[k] : ends[k + 1]]
+                    own, counts = np.unique(row[at], return_counts=True)
+                    columns = (
+                        (code[at] >> U64(32)).astype(np.uint32),
+                        np.minimum(place[at], 65535).astype(np.uint16),
+                        counts.astype(np.int32),
+                        nodes[own],
+                        sizes[own].astype(np.int32),
+                    )
+                    out.append((k, *(c.tobytes() for c in columns)))
+                columns = list(zip(*out, strict=True)) or [()] * 6
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                    ["shard", "grams", "places", "counts", "nodes", "sizes"],
+                )
 
     return made
 
@@ -151,21 +164,23 @@ def _shared(percent: int):
     def made(table: pa.Table) -> pa.Table:
         parts = []
         for row in table.to_pylist():
-            index = np.frombuffer(row["rows"], np.uint16)
+            counts = np.frombuffer(row["counts"], np.int32)
             parts.append(
                 (
-                    np.frombuffer(row["grams"], U64),
-                    np.frombuffer(row["nodes"], np.int64)[index],
-                    np.frombuffer(row["places"], np.int32),
-                    np.frombuffer(row["sizes"], np.int32)[index],
+                    np.frombuffer(row["grams"], np.uint32),
+                    np.repeat(np.frombuffer(row["nodes"], np.int64), counts),
+                    np.frombuffer(row["places"], np.uint16),
+                    np.repeat(np.frombuffer(row["sizes"], np.int32), counts),
                 )
             )
         grams, nodes, places, sizes = (np.concatenate(c) for c in zip(*parts, strict=True))
-        order = np.lexsort((sizes, grams))
+        order = np.lexsort((nodes, sizes, grams))
+        order = order[np.concatenate([[True], (np.diff(grams[order]) != 0) | (np.diff(nodes[order]) != 0)])]
         grams, nodes, places, sizes = grams[order], nodes[order], places[order], sizes[order]
         near = (grams[1:] == grams[:-1]) & (sizes[:-1].astype(np.int64) * 100 >= sizes[1:].astype(np.int64) * percent)
         use = np.concatenate([near, [False]]) | np.concatenate([[False], near])
-        return pa.table({"gram": _signed(grams[use]), "node": nodes[use], "place": places[use]})
+        shard = np.full(use.sum(), table["shard"][0].as_py(), np.int64)
+        return pa.table({"gram": shard << 32 | grams[use], "node": nodes[use], "place": places[use].astype(np.int32)})
 
     return made
 
@@ -220,8 +235,8 @@ def _verified(percent: int):
         for batch in batches:
             linked = np.zeros(batch.num_rows, bool)
             for k, (x, y) in enumerate(zip(batch["set_a"], batch["set_b"], strict=True)):
-                x, y = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
+                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+                both = len(np.intersect1d(x, y))
                 linked[k] = both * 100 >= percent * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
@@ -229,24 +244,46 @@ def _verified(percent: int):
 
 
 def _marked_sets(length: int, classes: Callable[[], np.ndarray], marks: Callable[[], np.ndarray]):
-    """Sets of the documents whose mark is set."""
+    """Sets of the documents whose mark is set, an n-gram in 32 bits."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch["place"].to_numpy()
             batch = batch.filter(pa.array((marks()[place >> 3] >> (place & 7)) & 1 == 1))
             for i, grams, bounds in _sets(batch, length, classes()):
-                sets = pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-                prints = _signed(_summed(tx.mix(grams), bounds))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(i, len(sets)), prints, sets], ["doc", "print1", "grams"])
+                codes = (tx.mix(grams) >> U64(32)).astype(np.uint32)
+                sets = pa.array([codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+                nodes = _signed(_summed(tx.mix(grams), bounds))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(i, len(sets)), nodes, sets], ["doc", "node", "grams"])
 
     return made
 
 
+def _mark(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)).alias("place")
+
+
+def _marks(docs: DataFrame) -> np.ndarray:
+    """A bit table of fixed size with the hashes of all ``doc`` ids set."""
+    held = (
+        docs.select(_mark("doc"))
+        .groupBy(F.bitmap_bucket_number(F.col("place") + 1).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
+        .collect()
+    )
+    bits = np.zeros(MARKS // 8, np.uint8)
+    for row in held:
+        start = (row["bucket"] - 1) * 4096
+        bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
-    ``component_id`` is the smallest document id that links lead to.
+    ``component_id`` is the smallest document id that links lead to. The texts
+    are read several times and never shuffled; only the sets of texts in
+    candidate pairs travel.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -257,55 +294,40 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         return table.value
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    prints = docs.mapInArrow(
-        _signatures(length, percent, classes),
-        f"doc_id {kind}, size int, print1 long, print2 long, prefix binary, parts binary",
+    described = docs.mapInArrow(
+        _described(length, classes), f"doc_id {kind}, size int, node long, parts binary"
     ).checkpoint()
-    same = ["size", "print1", "print2"]
     nodes = (
-        prints.where("size > 0")
-        .groupBy(*same)
-        .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts"))
-        .withColumn("node", F.monotonically_increasing_id())
+        described.where("size > 0")
+        .groupBy("node", "size")
+        .agg(F.min("doc_id").alias("doc"), F.first("parts").alias("parts"))
         .checkpoint()
     )
-    grams = nodes.agg(F.sum(F.octet_length("prefix")) / 8).first()[0] or 0
-    shards = max(8, int(grams // 1_000_000) + 1)
-    packed = nodes.select("node", "size", "prefix").mapInArrow(
-        _indexed(shards), "shard int, grams binary, places binary, rows binary, nodes binary, sizes binary"
+    grams = nodes.agg(F.sum("size")).first()[0] or 0
+    shards = max(8, int(grams * (100 - percent) // 100_000_000) + 1)
+    packed = docs.mapInArrow(
+        _indexed(length, percent, classes, shards),
+        "shard int, grams binary, places binary, counts binary, nodes binary, sizes binary",
     )
     postings = packed.groupBy("shard").applyInArrow(_shared(percent), "gram long, node long, place int").checkpoint()
 
-    member = nodes.join(postings.select("node").distinct(), "node", "left_semi").select("node", "doc", "print1")
-
-    def mark(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)).alias("place")
-
-    held = (
-        member.select(mark("doc"))
-        .groupBy(F.bitmap_bucket_number(F.col("place") + 1).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros(MARKS // 8, np.uint8)
-    for row in held:
-        start = (row["bucket"] - 1) * 4096
-        bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    marks = spark.sparkContext.broadcast(bits)
-    sets = (
-        docs.select("doc_id", "text", mark("doc_id"))
-        .mapInArrow(_marked_sets(length, classes, lambda: marks.value), f"doc {kind}, print1 long, grams binary")
-        .join(member, ["doc", "print1"])
-        .dropDuplicates(["node"])
-        .select("node", "grams")
-        .checkpoint()
-    )
-
     links = None
     labels = nodes.select("node", "size", "parts", F.col("node").alias("component"))
     for turn, hubs in enumerate((1, 8, 0)):
         grouped = postings.join(labels, "node").withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-        pairs = grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long").distinct()
+        pairs = (
+            grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long").distinct().checkpoint()
+        )
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        compared = nodes.join(compared, "node", "left_semi").select("node", "doc")
+        marks = spark.sparkContext.broadcast(_marks(compared))
+        sets = (
+            docs.select("doc_id", "text", _mark("doc_id"))
+            .mapInArrow(_marked_sets(length, classes, lambda marks=marks: marks.value), f"doc {kind}, node long, grams binary")
+            .join(compared, ["doc", "node"])
+            .select("node", "grams")
+            .checkpoint()
+        )
         checked = (
             pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("set_b")), "b")
@@ -319,11 +341,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
             .join(found, "node", "left")
             .select("node", "size", "parts", F.coalesce("found", "node").alias("component"))
         )
-    named = nodes.join(labels.select("node", "component"), "node")
+    named = nodes.select("node", "doc").join(labels.select("node", "component"), "node")
     lowest = named.groupBy("component").agg(F.min("doc").alias("component_id"))
-    named = named.join(lowest, "component").select(*same, "component_id")
-    return prints.select("doc_id", *same).join(named, same, "left").select(
-        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    named = named.join(lowest, "component").select("node", "component_id")
+    return described.join(named, "node", "left").select(
+        "doc_id",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
