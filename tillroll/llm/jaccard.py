@@ -26,15 +26,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import marks
 from tillroll.llm import text as tx
 from tillroll.operators.components import edge_components
 from tillroll.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 16
-MARKS = 1 << 25
 PARTS = 8
 U64 = np.uint64
 
@@ -243,13 +243,12 @@ def _verified(percent: int):
     return made
 
 
-def _marked_sets(length: int, classes: Callable[[], np.ndarray], marks: Callable[[], np.ndarray]):
+def _marked_sets(length: int, classes: Callable[[], np.ndarray], bits: Callable[[], np.ndarray]):
     """Sets of the documents whose mark is set, an n-gram in 32 bits."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch["place"].to_numpy()
-            batch = batch.filter(pa.array((marks()[place >> 3] >> (place & 7)) & 1 == 1))
+            batch = batch.filter(pa.array(marks.has(bits(), batch["place"].to_numpy())))
             for i, grams, bounds in _sets(batch, length, classes()):
                 codes = (tx.mix(grams) >> U64(32)).astype(np.uint32)
                 sets = pa.array([codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
@@ -259,25 +258,6 @@ def _marked_sets(length: int, classes: Callable[[], np.ndarray], marks: Callable
     return made
 
 
-def _mark(doc_id: str) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)).alias("place")
-
-
-def _marks(docs: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the hashes of all ``doc`` ids set."""
-    held = (
-        docs.select(_mark("doc"))
-        .groupBy(F.bitmap_bucket_number(F.col("place") + 1).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros(MARKS // 8, np.uint8)
-    for row in held:
-        start = (row["bucket"] - 1) * 4096
-        bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -320,10 +300,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         )
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         compared = nodes.join(compared, "node", "left_semi").select("node", "doc")
-        marks = spark.sparkContext.broadcast(_marks(compared))
+        bits = spark.sparkContext.broadcast(marks.marked(compared.select(marks.place("doc"))))
         sets = (
-            docs.select("doc_id", "text", _mark("doc_id"))
-            .mapInArrow(_marked_sets(length, classes, lambda marks=marks: marks.value), f"doc {kind}, node long, grams binary")
+            docs.select("doc_id", "text", marks.place("doc_id").alias("place"))
+            .mapInArrow(_marked_sets(length, classes, lambda bits=bits: bits.value), f"doc {kind}, node long, grams binary")
             .join(compared, ["doc", "node"])
             .select("node", "grams")
             .checkpoint()

@@ -20,7 +20,7 @@ The number of shards follows the size of the corpus.
 
 Defined cases: null and empty texts have no bytes and no matches; rows that share
 an id never remove each other's text; a null id counts as larger than all others;
-other columns are ignored; an empty table gives an empty result.
+columns named as the added ones are replaced; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ WINDOW = 50
 SEED = 16
 QUEUE_BYTES = 256 << 20
 LAST_ID = 2**63 - 1
+ADDED = ("kept", "n_removed", "n_spans")
 U64 = np.uint64
 
 
@@ -307,17 +308,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.append(b"".join(parts))
                 removed.append(len(data) - len(kept[-1]))
                 spans.append(count)
-            columns = [rows["doc_id"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_removed", "n_spans"])
+            columns = [rows["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", *ADDED])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, kept, n_removed, n_spans`` for ``docs(doc_id, text)``; ``kept`` holds the bytes left."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    """``docs(doc_id, text, ...)`` without ``text`` but with ``kept``, the bytes left, ``n_removed`` and ``n_spans``."""
+    others = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", *ADDED)))
+    kind = others.schema.simpleString()
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, total // (24 << 20) + 1)
     docs = docs.select(
-        "doc_id",
+        F.struct(*(F.col(f"`{c}`") for c in others.columns)).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.xxhash64("text").alias("print"),
         "text",
@@ -326,7 +328,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def with_found(found: DataFrame) -> DataFrame:
         found = found.groupBy("id", "print").agg(F.collect_list("found").alias("found"))
-        return docs.join(found, ["id", "print"], "left").select("doc_id", "id", "print", "text", "found")
+        return docs.join(found, ["id", "print"], "left")
 
     def shard(made: Callable, frame: DataFrame, columns: str) -> DataFrame:
         return frame.mapInArrow(made, "shard int, " + columns).groupBy("shard")
@@ -334,12 +336,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     owners = shard(_owners(shards), docs, "codes binary, counts binary, ids binary, prints binary")
     pieces = shard(
         _repeated_pieces(shards),
-        with_found(owners.applyInArrow(_shared, rows)).where("found is not null"),
+        with_found(owners.applyInArrow(_shared, rows)).where("found is not null").drop("row"),
         "blob binary, ids binary, prints binary, places binary, lengths binary",
     )
-    return with_found(pieces.applyInArrow(_later_copies, rows)).mapInArrow(
-        _cut, f"doc_id {kind}, kept binary, n_removed long, n_spans long"
-    )
+    cut = with_found(pieces.applyInArrow(_later_copies, rows)).select("row", "text", "found")
+    return cut.mapInArrow(_cut, f"row {kind}, kept binary, n_removed long, n_spans long").select("row.*", *ADDED)
 
 
 def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
