@@ -35,7 +35,7 @@ from tillroll.operators.components import edge_components
 from tillroll.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 16
-PARTS = 8
+PARTS = 64
 U64 = np.uint64
 
 
@@ -101,13 +101,14 @@ def _described(length: int, classes: Callable[[], np.ndarray]):
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, grams, bounds in _sets(batch, length, classes()):
-                parts = np.stack([_summed((grams & U64(PARTS - 1) == k).astype(np.int32), bounds) for k in range(PARTS)], 1)
+                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                parts = np.bincount(row * PARTS + (grams & U64(PARTS - 1)).astype(np.int64), minlength=PARTS * (len(bounds) - 1))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(i, len(bounds) - 1),
                         pa.array(np.diff(bounds).astype(np.int32)),
                         _signed(_summed(tx.mix(grams), bounds)),
-                        pa.array([p.tobytes() for p in parts.astype(np.int32)], pa.binary()),
+                        pa.array([p.tobytes() for p in np.minimum(parts, 65535).astype(np.uint16).reshape(-1, PARTS)], pa.binary()),
                     ],
                     ["doc_id", "size", "node", "parts"],
                 )
@@ -194,7 +195,7 @@ def _candidates(percent: int, hubs: int, seed: int):
 
     def made(table: pa.Table) -> pa.Table:
         gram, node, place, size, label = (table[c].to_numpy() for c in ("gram", "node", "place", "size", "component"))
-        parts = np.stack([np.frombuffer(v.as_py(), np.int32) for v in table["parts"]])
+        parts = np.stack([np.frombuffer(v.as_py(), np.uint16) for v in table["parts"]]).astype(np.int32)
         found = [np.zeros((0, 2), np.int64)]
 
         def keep(a: np.ndarray, b: np.ndarray) -> None:
@@ -291,20 +292,22 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     )
     postings = packed.groupBy("shard").applyInArrow(_shared(percent), "gram long, node long, place int").checkpoint()
 
-    links = None
+    links = compared = None
     labels = nodes.select("node", "size", "parts", F.col("node").alias("component"))
-    for turn, hubs in enumerate((1, 8, 0)):
+    for turn, hubs in enumerate((1, 16, 32, 0)):
         grouped = postings.join(labels, "node").withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-        pairs = (
-            grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long").distinct().checkpoint()
-        )
-        compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        compared = nodes.join(compared, "node", "left_semi").select("node", "doc")
-        bits = spark.sparkContext.broadcast(marks.marked(compared.select(marks.place("doc"))))
+        pairs = grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long").distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        members = nodes.join(members, "node", "left_semi").select("node", "doc")
+        bits = spark.sparkContext.broadcast(marks.marked(members.select(marks.place("doc"))))
         sets = (
             docs.select("doc_id", "text", marks.place("doc_id").alias("place"))
             .mapInArrow(_marked_sets(length, classes, lambda bits=bits: bits.value), f"doc {kind}, node long, grams binary")
-            .join(compared, ["doc", "node"])
+            .join(members, ["doc", "node"])
             .select("node", "grams")
             .checkpoint()
         )

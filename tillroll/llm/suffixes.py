@@ -317,7 +317,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     others = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", *ADDED)))
     kind = others.schema.simpleString()
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(8, total // (24 << 20) + 1)
+    shards = max(8, total // (6 << 20) + 1)
     docs = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in others.columns)).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
