@@ -12,10 +12,10 @@ import shutil
 import tempfile
 from collections import Counter
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import duckdb_rows, normalise, reference_sql
@@ -71,16 +71,30 @@ def test_weekly_totals_update_late_weeks(spark, feed):
     assert normalise(tuple(r) for r in result.collect()) == _expected("stream_weekly_sales_totals", source)
 
 
-def test_daily_usage_closes_days_and_sets_late_rows_aside(spark, feed):
+def test_daily_usage_counts_every_row_in_any_order_of_files(spark, feed):
     table, landing, out, source = feed
+    table = table.take(np.random.default_rng(5).permutation(table.num_rows))
     result = _two_stage(lambda: streams.daily_usage_totals(spark, landing, out, files_per_batch=1), table, landing)
     assert normalise(tuple(r) for r in result.collect()) == _expected("stream_daily_usage_totals", source)
-    changes = spark.read.parquet(os.path.join(out, "daily_usage_changes"))
-    closed = changes.where("closed").groupBy("purchase_date", "cust_usage").count()
-    assert closed.count() > 0 and closed.where(F.col("count") > 1).count() == 0
     late = spark.read.parquet(os.path.join(out, "daily_usage_late")).count()
-    on_time = sum(r[2] for r in _expected("stream_daily_usage_totals", source))
-    assert late + on_time == table.num_rows
+    assert late + sum(r[2] for r in _expected("stream_daily_usage_totals", source)) == table.num_rows
+
+
+def test_sales_stored_as_a_folder_of_parts_arrive(spark, feed):
+    table, landing, out, _ = feed
+    folder = os.path.join(landing, f"{S.SALES}.parquet")
+    os.makedirs(folder)
+    for part in range(2):
+        half = table.num_rows // 2
+        pq.write_table(table.slice(part * half, half + part * table.num_rows), os.path.join(folder, f"part-{part}.parquet"))
+    assert streams.incremental_sales_load(spark, landing, out).count() == table.num_rows
+
+
+def test_feed_without_bulk_sales_gives_no_notices(spark, feed):
+    table, landing, out, _ = feed
+    few = table.filter(pc.equal(table["quantity"], "1"))
+    pq.write_table(few, os.path.join(landing, f"{S.SALES}.parquet"))
+    assert streams.bulk_order_notices(spark, landing, landing, out).count() == 0
 
 
 def test_bulk_notices_once_each(spark, feed):

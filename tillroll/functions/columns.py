@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Quantity text that counts as a number: digits, optionally a point and digits.
-QUANTITY_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+QUANTITY_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 # Age bands of the customer age report, as (lowest age, highest age, label).
 # 30 falls in the first band that contains it, so 31 is the start of "30-60".

@@ -235,11 +235,17 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Demographics and notices
 def age_group_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return notices.age_group_sales(_tables(spark, source_dir))
+    """Also leaves the SQL view ``AgeGroupSales`` behind."""
+    result = notices.age_group_sales(_tables(spark, source_dir))
+    result.createOrReplaceTempView("AgeGroupSales")
+    return result
 
 
 def bulk_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return notices.bulk_order_messages(_tables(spark, source_dir))
+    """Also leaves the SQL view ``Bulk_Order_Message`` behind."""
+    result = notices.bulk_order_messages(_tables(spark, source_dir))
+    result.createOrReplaceTempView("Bulk_Order_Message")
+    return result
 
 
 def bulk_order_messages_inclusive(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +253,10 @@ def bulk_order_messages_inclusive(spark: SparkSession, source_dir: str) -> DataF
 
 
 def delay_image(spark: SparkSession, source_dir: str) -> DataFrame:
-    return notices.delay_image(_tables(spark, source_dir))
+    """Also registers the SQL table function ``Display_Image``."""
+    tables = _tables(spark, source_dir)
+    catalog.register_catalog(tables)
+    return notices.delay_image(tables)
 
 
 # Data quality

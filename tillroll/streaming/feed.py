@@ -1,7 +1,8 @@
 """The arriving sales feed as a Structured Streaming source, and idempotent sinks.
 
-Sales arrive as parquet files named ``product_sales_fact*.parquet`` in a
-landing folder; the file source picks up new files in arrival order and
+Sales arrive in a landing folder as parquet tables named
+``product_sales_fact*.parquet``, each a single file or a folder of part files;
+the file source picks up new files in arrival order and
 records what it has read in the query's checkpoint, so a restarted job resumes
 where it stopped. Each job writes through a sink that makes a replayed
 micro-batch harmless: the file sink (which commits files per batch in its own
@@ -23,10 +24,10 @@ SALES_FILES = f"{S.SALES}*.parquet"
 
 def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw sales rows from the landing folder as an unbounded DataFrame."""
-    reader = spark.readStream.schema(S.RAW_SCHEMAS[S.SALES]).option("pathGlobFilter", SALES_FILES)
+    reader = spark.readStream.schema(S.RAW_SCHEMAS[S.SALES])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{SALES_FILES}")
 
 
 def run_to_end(query: StreamingQuery) -> None:

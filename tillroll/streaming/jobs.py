@@ -3,8 +3,8 @@
 * :func:`incremental_sales_load` appends conformed sales to the sales table.
 * :func:`weekly_sales_totals` keeps totals per year and Sunday-based week
   current; late rows update the week they belong to.
-* :func:`daily_usage_totals` totals on-time rows per day and usage and closes
-  each day seven days after it ends; late rows go to a late-row table.
+* :func:`daily_usage_totals` totals on-time rows per day and usage; rows that
+  arrive over seven days after the day ends go to a late-row table.
 * :func:`bulk_order_notices` writes a delay notice to an outbox for each bulk
   purchase as its row arrives (one partition per micro-batch).
 
@@ -17,12 +17,8 @@ target, and every sink tolerates a replayed micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll import schema as S
 from tillroll.functions.columns import sunday_week, utc_date
@@ -82,39 +78,7 @@ def _close_of_day(purchase_date: F.Column, lateness_days: int) -> F.Column:
     return F.timestamp_seconds(days.cast("bigint") * 86_400)
 
 
-DAY_STATE = "purchases long, amount long, has_amount boolean, closes_at_ms long"
-DAY_OUTPUT = "purchase_date date, cust_usage string, purchases long, total_amount long, closed boolean"
-
-
-def _fold_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    purchase_date, usage = key
-
-    def emit(purchases: int, amount: int, has_amount: bool, closed: bool) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "purchase_date": [purchase_date],
-                "cust_usage": [usage],
-                "purchases": [purchases],
-                "total_amount": pd.array([amount if has_amount else None], dtype="Int64"),
-                "closed": [closed],
-            }
-        )
-
-    if state.hasTimedOut:
-        purchases, amount, has_amount, _ = state.get
-        state.remove()
-        yield emit(purchases, amount, has_amount, True)
-        return
-    purchases, amount, has_amount, closes_at = state.get if state.exists else (0, 0, False, 0)
-    for pdf in batches:
-        purchases += len(pdf)
-        paid = pdf["amount_paid"].dropna()
-        amount += int(paid.astype("int64").sum())
-        has_amount = has_amount or not paid.empty
-        closes_at = int(pdf["closes_at_ms"].iloc[0])
-    state.update((purchases, amount, has_amount, closes_at))
-    state.setTimeoutTimestamp(max(closes_at, state.getCurrentWatermarkMs() + 1))
-    yield emit(purchases, amount, has_amount, False)
+NOTICES = "customer_id bigint, purchase_date date, loaded_at timestamp, message string, batch_id bigint"
 
 
 def daily_usage_totals(
@@ -130,10 +94,9 @@ def daily_usage_totals(
     A row is on time when it arrives (``loaded_at``) before its day closes: the
     end of the purchase day (midnight UTC) plus ``lateness_days``. Late rows
     never change a total; they are written to ``<target>/daily_usage_late``.
-    Each day's running totals are kept in streaming state keyed by day and
-    usage; the state's event-time timeout (on ``loaded_at``) fires when the
-    feed passes the day's close, emitting the day's final row and dropping its
-    state. Every emitted version is logged per batch under
+    Running totals are an aggregation per day and usage. Its state is bounded by
+    the calendar, so it needs no watermark, and files may arrive in any order.
+    Every updated total is logged per batch under
     ``<target>/daily_usage_changes``; the returned table is the latest version
     of each day and usage.
     """
@@ -146,20 +109,11 @@ def daily_usage_totals(
     late_query = start(
         raw.where(~on_time).writeStream.format("parquet").option("path", late_out), late_checkpoint, once
     )
-    timely = (
+    days = (
         conform_sales(raw)
         .where(on_time)
-        .select(
-            "purchase_date",
-            "cust_usage",
-            "amount_paid",
-            "loaded_at",
-            (F.unix_micros(closes_at) / 1000).cast("bigint").alias("closes_at_ms"),
-        )
-        .withWatermark("loaded_at", "1 hour")
-    )
-    days = timely.groupBy("purchase_date", "cust_usage").applyInPandasWithState(
-        _fold_day, DAY_OUTPUT, DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout
+        .groupBy("purchase_date", "cust_usage")
+        .agg(F.count("*").alias("purchases"), F.sum("amount_paid").alias("total_amount"))
     )
     query = start(
         days.writeStream.outputMode("update").foreachBatch(overwrite_batch_partition(changes)), checkpoint, once
@@ -174,7 +128,7 @@ def daily_usage_totals(
 def latest_daily_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The newest emitted version of each day and usage from the change log."""
     log = spark.read.parquet(changes_dir)
-    newest = Window.partitionBy("purchase_date", "cust_usage").orderBy(F.col("batch_id").desc(), F.col("closed").desc())
+    newest = Window.partitionBy("purchase_date", "cust_usage").orderBy(F.col("batch_id").desc())
     return (
         log.withColumn("_n", F.row_number().over(newest))
         .where(F.col("_n") == 1)
@@ -223,4 +177,4 @@ def bulk_order_notices(
     if not once:
         return query
     run_to_end(query)
-    return spark.read.parquet(out).drop("batch_id")
+    return spark.read.schema(NOTICES).parquet(out).drop("batch_id")
