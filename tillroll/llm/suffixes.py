@@ -308,8 +308,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.append(b"".join(parts))
                 removed.append(len(data) - len(kept[-1]))
                 spans.append(count)
-            columns = [rows["row"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", *ADDED])
+            columns = [rows["rows"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["rows", *ADDED])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -318,17 +318,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = others.schema.simpleString()
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, total // (6 << 20) + 1)
-    docs = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in others.columns)).alias("row"),
+    keys = [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.xxhash64("text").alias("print"),
-        "text",
-    )
+    ]
+    rows_of = docs.select(*keys, F.struct(*(F.col(f"`{c}`") for c in others.columns)).alias("row"))
+    rows_of = rows_of.groupBy("id", "print").agg(F.collect_list("row").alias("rows"))
+    docs = docs.select(*keys, "text")
+    # Both joins below take the texts in this one form, so that they are shuffled once.
+    texts = docs.groupBy("id", "print").agg(F.first("text").alias("text"))
     rows = "id long, print long, found binary"
 
     def with_found(found: DataFrame) -> DataFrame:
         found = found.groupBy("id", "print").agg(F.collect_list("found").alias("found"))
-        return docs.join(found, ["id", "print"], "left")
+        return texts.join(found, ["id", "print"], "left")
 
     def shard(made: Callable, frame: DataFrame, columns: str) -> DataFrame:
         return frame.mapInArrow(made, "shard int, " + columns).groupBy("shard")
@@ -336,11 +339,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     owners = shard(_owners(shards), docs, "codes binary, counts binary, ids binary, prints binary")
     pieces = shard(
         _repeated_pieces(shards),
-        with_found(owners.applyInArrow(_shared, rows)).where("found is not null").drop("row"),
+        with_found(owners.applyInArrow(_shared, rows)).where("found is not null"),
         "blob binary, ids binary, prints binary, places binary, lengths binary",
     )
-    cut = with_found(pieces.applyInArrow(_later_copies, rows)).select("row", "text", "found")
-    return cut.mapInArrow(_cut, f"row {kind}, kept binary, n_removed long, n_spans long").select("row.*", *ADDED)
+    cut = with_found(pieces.applyInArrow(_later_copies, rows)).join(rows_of, ["id", "print"]).select("rows", "text", "found")
+    cut = cut.mapInArrow(_cut, f"rows array<{kind}>, kept binary, n_removed long, n_spans long")
+    return cut.select(F.explode("rows").alias("row"), *ADDED).select("row.*", *ADDED)
 
 
 def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
