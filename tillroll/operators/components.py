@@ -9,6 +9,9 @@ Links given as memberships ``(entity, key)`` become one edge per membership, fro
 the entity to the smallest entity of the key, so a key shared by many entities
 never gives an edge per pair.
 
+Links are usually few beside the data they come from, so they are held in few
+partitions, by their count: every task of a shuffle leaves files of its own.
+
 Each round is checkpointed to the session's reliable checkpoint folder, so the
 plan does not grow and lost executors recompute from the last round only.
 """
@@ -21,6 +24,11 @@ from pyspark.sql import functions as F
 from tillroll.session import ensure_checkpoint_dir
 
 
+def partitions_for(rows: int, least: int = 8, most_rows: int = 1_000_000) -> int:
+    """Partitions that hold ``rows`` narrow rows, ``most_rows`` in each."""
+    return max(least, -(-rows // most_rows))
+
+
 def edge_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; a component is its smallest node."""
     ensure_checkpoint_dir(edges.sparkSession)
@@ -29,15 +37,18 @@ def edge_components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         state = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        if state == seen or not state[0]:
             break
         seen = state
+        parts = partitions_for(state[0])
+        kept = kept.coalesce(parts)
         both = kept.unionByName(kept.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.coalesce(parts).distinct().coalesce(parts)
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        kept = small.where("a != b").distinct().checkpoint()
+        kept = small.where("a != b").coalesce(parts).distinct().coalesce(parts).checkpoint()
     roots = kept.select(F.col("b").alias("node")).distinct()
     return kept.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))
