@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import marks
 from tillroll.llm import text as tx
-from tillroll.operators.components import edge_components
+from tillroll.operators.components import edge_components, partitions_for
 from tillroll.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 16
@@ -284,25 +284,29 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         .agg(F.min("doc_id").alias("doc"), F.first("parts").alias("parts"))
         .checkpoint()
     )
-    grams = nodes.agg(F.sum("size")).first()[0] or 0
+    grams, count = nodes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     shards = max(8, int(grams * (100 - percent) // 100_000_000) + 1)
+    # Classes and their links are narrow: few partitions hold them, and each leaves fewer shuffle files.
+    parts = partitions_for(count)
+    nodes = nodes.coalesce(parts)
     packed = docs.mapInArrow(
         _indexed(length, percent, classes, shards),
         "shard int, grams binary, places binary, counts binary, nodes binary, sizes binary",
     )
-    postings = packed.groupBy("shard").applyInArrow(_shared(percent), "gram long, node long, place int").checkpoint()
+    postings = packed.groupBy("shard").applyInArrow(_shared(percent), "gram long, node long, place int").checkpoint().coalesce(shards)
 
     links = compared = None
     labels = nodes.select("node", "size", "parts", F.col("node").alias("component"))
     for turn, hubs in enumerate((1, 16, 32, 0)):
-        grouped = postings.join(labels, "node").withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-        pairs = grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long").distinct()
+        grouped = postings.join(labels, "node").coalesce(shards).withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
+        pairs = grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long")
+        pairs = pairs.checkpoint().coalesce(shards).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = pairs.coalesce(shards).checkpoint()
         compared = pairs if compared is None else compared.unionByName(pairs)
         members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        members = nodes.join(members, "node", "left_semi").select("node", "doc")
+        members = nodes.join(members.coalesce(parts), "node", "left_semi").select("node", "doc").coalesce(parts).checkpoint()
         bits = spark.sparkContext.broadcast(marks.marked(members.select(marks.place("doc"))))
         sets = (
             docs.select("doc_id", "text", marks.place("doc_id").alias("place"))
@@ -310,6 +314,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
             .join(members, ["doc", "node"])
             .select("node", "grams")
             .checkpoint()
+            .coalesce(shards)
         )
         checked = (
             pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("set_a")), "a")
@@ -317,12 +322,14 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
             .select("a", "b", "set_a", "set_b")
             .mapInArrow(_verified(percent), "a long, b long")
         )
-        links = (checked if links is None else links.unionByName(checked)).checkpoint()
+        checked = checked.coalesce(shards).checkpoint()
+        links = checked if links is None else links.unionByName(checked)
         found = edge_components(links).withColumnRenamed("component", "found")
         labels = (
             nodes.select("node", "size", "parts")
             .join(found, "node", "left")
             .select("node", "size", "parts", F.coalesce("found", "node").alias("component"))
+            .coalesce(parts)
         )
     named = nodes.select("node", "doc").join(labels.select("node", "component"), "node")
     lowest = named.groupBy("component").agg(F.min("doc").alias("component_id"))
