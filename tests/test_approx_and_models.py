@@ -123,8 +123,29 @@ def test_forecast_repeats_seasonal_pattern(spark):
         base = 100 + (week % 52) * 10
         amount = base * (1.1 if week >= 52 else 1.0)
         sale_rows.append(sale(1, round(amount), start + dt.timedelta(weeks=week)))
+    sale_rows.append(sale(1, 0, start + dt.timedelta(weeks=104, days=-1)))  # the last week is complete
     t = retail(spark, sales=sale_rows)
     forecast = {r["horizon"]: r["forecast_amount"] for r in models.weekly_sales_forecast(t, horizon=4).collect()}
     for h in range(1, 5):
         expected = (100 + ((103 + h) % 52) * 10) * 1.1 * 1.1
         assert abs(forecast[h] - expected) / expected < 0.02
+
+
+def test_forecast_leaves_out_an_unfinished_week(spark):
+    # Made-up sales of 70 a week; the data end on a Tuesday, with 10 so far.
+    start = D(2024, 1, 7)
+    rows = [sale(1, 70, start + dt.timedelta(weeks=w, days=6)) for w in range(10)]
+    rows.append(sale(1, 10, start + dt.timedelta(weeks=10, days=2)))
+    found = models.weekly_sales_forecast(retail(spark, sales=rows), horizon=2).orderBy("horizon").collect()
+    assert [r["week_start"] for r in found] == [start + dt.timedelta(weeks=10), start + dt.timedelta(weeks=11)]
+    assert [r["forecast_amount"] for r in found] == [70.0, 70.0]
+
+
+def test_open_complaints_without_a_sale_are_predicted(spark):
+    t = _synthetic_complaints(spark)
+    # A made-up open complaint that no sale cites.
+    extra = spark.createDataFrame([("K-none", "Late", D(2024, 2, 2))], "complaint_id string, complaint_name string, complaint_date date")
+    complaints = t.complaints.unionByName(extra, allowMissingColumns=True)
+    t = type(t)(t.product_category, t.customer_dim, t.product_dim, complaints, t.product_sales_fact)
+    found = [r["complaint_id"] for r in models.complaint_resolution_model(t).collect()]
+    assert len(found) == len(set(found)) == 41 and "K-none" in found

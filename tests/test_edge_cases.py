@@ -402,3 +402,20 @@ def test_collated_read_keeps_every_row(spark):
     total = by_type.agg({"complaint_count": "sum"}).first()[0]
     assert total == plain.complaints.count()
     assert by_type.count() <= complaints.complaints_by_type(plain).count()
+
+
+def test_quarantine_stores_every_sale_once(spark, tmp_path):
+    sales = [sale(1, 5.4), sale(1, None), sale(9, 5), sale(1, 5, complaint_id="K9"), sale(1, 5, quantity="2kg")]
+    t = retail(spark, customers=[customer(1, "Asha")], products=[{"product_id": "P1", "price": 5}], sales=sales)
+    for _ in range(2):  # a second run replaces both tables
+        checked = quality.store_quarantine(t, str(tmp_path))
+        accepted = spark.read.parquet(f"{tmp_path}/accepted_sales").collect()
+        rejected = spark.read.parquet(f"{tmp_path}/quarantined_sales").collect()
+        assert checked.count() == 5 and [(r.quantity, r.amount_paid) for r in accepted] == [(1.0, 5)]
+        reasons = {"amount_missing", "unknown_customer", "unknown_complaint", "quantity_unparsable"}
+        assert {r.reject_reason for r in rejected} == reasons and len(rejected) == 4
+
+
+def test_price_mismatch_reports_a_quantity_beyond_decimal_width(spark):
+    t = retail(spark, products=[{"product_id": "P1", "price": 5}], sales=[sale(1, 5), sale(1, 5, quantity="123456789012")])
+    assert [(r.quantity, r.expected_amount) for r in quality.amount_price_mismatch(t).collect()] == [(123456789012.0, None)]

@@ -281,7 +281,7 @@ def amount_price_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.sales_quarantine(_tables(spark, source_dir))
+    return quality.store_quarantine(_tables(spark, source_dir), output_dir(spark, source_dir))
 
 
 # Approximate reports

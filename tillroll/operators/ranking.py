@@ -188,7 +188,12 @@ def with_value_ranks(
     nulls_last: bool = True,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """``df`` with ``rank``, ``dense_rank`` and ``rows`` of its ``measure`` value attached."""
+    """``df`` with ``rank``, ``dense_rank`` and ``rows`` of its ``measure`` value attached.
+
+    The input is computed once, into a checkpoint that both the ranking and the join read.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     ranks = value_ranks(df, measure, descending, nulls_last, partition_by)
     return _null_safe_join(df, ranks, [*partition_by, measure])
 

@@ -1,8 +1,8 @@
 """Approximate reports for dashboards over very large tables.
 
 These trade a bounded error for avoiding a global sort or an exact distinct
-shuffle: HyperLogLog++ for distinct counts, Greenwald-Khanna style quantile
-summaries (``percentile_approx``) for spend quantiles and percent ranks.
+shuffle: Greenwald-Khanna style quantile summaries (``percentile_approx``) for
+spend quantiles and percent ranks.
 """
 
 from __future__ import annotations
@@ -20,34 +20,15 @@ from tillroll.sources.tables import RetailTables
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_weekly_distinct_customers(
-    t: RetailTables, relative_sd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct buyers per year and Sunday-based week.
+def approx_weekly_distinct_customers(t: RetailTables) -> DataFrame:
+    """Distinct buyers per year and Sunday-based week.
 
-    HyperLogLog++ (relative standard deviation ``relative_sd``) for every group;
-    groups estimated below ``exact_below`` are recounted exactly, which only
-    touches the sales of those small groups, so small counts carry no error.
-    The small groups are matched null-safely, so no filter is inferred on the
-    estimate's input and both uses of the estimate share one shuffle.
+    Counted exactly: repeated buyers of a week collapse before the shuffle, which
+    costs less than a sketch and a recount of the small groups.
     """
-    weekly = t.sales.select(
-        F.year("purchase_date").alias("purchase_year"),
-        sunday_week("purchase_date").alias("purchase_week"),
-        "customer_id",
-    )
-    keys = ["purchase_year", "purchase_week"]
-    estimate = weekly.groupBy(*keys).agg(F.approx_count_distinct("customer_id", relative_sd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select(*keys)
-    matched = weekly.join(
-        F.broadcast(small.select(*[F.col(k).alias(f"_s_{k}") for k in keys])),
-        [weekly[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys],
-        "left_semi",
-    )
-    exact = matched.groupBy(*keys).agg(F.count_distinct("customer_id").alias("exact"))
-    return estimate.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_customers")
-    )
+    return t.sales.groupBy(
+        F.year("purchase_date").alias("purchase_year"), sunday_week("purchase_date").alias("purchase_week")
+    ).agg(F.count_distinct("customer_id").alias("approx_customers"))
 
 
 def _customer_spend(t: RetailTables, usage: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,8 +46,10 @@ def _scratch(spark: SparkSession, source_dir: str, name: str) -> str:
 
 # Scans, sources, sinks and table checks
 def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every row and column of the sales fact, read with its declared schema."""
-    return _t(spark, source_dir).product_sales_fact
+    """Every row and column of the five tables, with the table's name; null where a table lacks a column."""
+    t = _t(spark, source_dir)
+    scans = [t.raw(name).select(F.lit(name).alias("table_name"), "*") for name in S.TABLES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
 def create_table(spark: SparkSession, source_dir: str) -> DataFrame:

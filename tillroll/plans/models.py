@@ -65,24 +65,32 @@ def customer_kmeans_segments(
 
 
 def complaint_features(t: RetailTables) -> DataFrame:
-    """One row per complaint-sale pair with the complaint's type, category, amounts and timing."""
-    pairs = (
+    """One row per complaint and sale that cites it; a complaint that no sale cites has one row too.
+
+    ``cited`` tells the two apart; what only a sale can tell is then ``none`` or 0.
+    """
+    cited = (
         t.sales.where(F.col("complaint_id").isNotNull())
-        .join(t.complaints.select("complaint_id", "complaint_name", "complaint_date", "resolved"), "complaint_id")
-        .join(t.products.select("product_id", "price", "category_id"), "product_id")
-        .join(F.broadcast(t.categories.select("category_id", "category_name")), "category_id")
+        .join(t.products.select("product_id", "price", "category_id"), "product_id", "left")
+        .join(t.categories.select("category_id", "category_name"), "category_id", "left")
+        .withColumn("cited", F.lit(1.0))
+    )
+    pairs = t.complaints.select("complaint_id", "complaint_name", "complaint_date", "resolved").join(
+        cited, "complaint_id", "left"
     )
+    none, zero = F.lit("none"), F.lit(0.0)
     return pairs.select(
         "complaint_id",
         "complaint_name",
-        "category_name",
-        "cust_usage",
+        F.coalesce("category_name", none).alias("category_name"),
+        F.coalesce("cust_usage", none).alias("cust_usage"),
         complaint_status("resolved").alias("status"),
         F.log1p(F.greatest(F.coalesce(F.col("amount_paid"), F.lit(0)), F.lit(0)).cast("double")).alias("log_amount"),
-        F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"),
-        F.log1p(F.col("price").cast("double")).alias("log_price"),
-        F.datediff("complaint_date", "purchase_date").cast("double").alias("lag_days"),
-        F.month("complaint_date").cast("double").alias("complaint_month"),
+        F.coalesce(F.col("quantity"), zero).alias("quantity"),
+        F.coalesce(F.log1p(F.col("price").cast("double")), zero).alias("log_price"),
+        F.coalesce(F.datediff("complaint_date", "purchase_date").cast("double"), zero).alias("lag_days"),
+        F.coalesce(F.month("complaint_date").cast("double"), zero).alias("complaint_month"),
+        F.coalesce("cited", zero).alias("cited"),
     )
 
 
@@ -95,7 +103,7 @@ def complaint_resolution_pipeline() -> Pipeline:
             StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(
-                inputCols=[*encoded, "log_amount", "quantity", "log_price", "lag_days", "complaint_month"],
+                inputCols=[*encoded, "log_amount", "quantity", "log_price", "lag_days", "complaint_month", "cited"],
                 outputCol="features",
             ),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
@@ -179,5 +187,11 @@ def seasonal_forecast(history: DataFrame, horizon: int = 8, season: int = 52, re
 
 
 def weekly_sales_forecast(t: RetailTables, horizon: int = 8) -> DataFrame:
-    """Forecast total amount paid per usage for the ``horizon`` weeks after the last week with sales."""
-    return seasonal_forecast(weekly_usage_totals(t), horizon=horizon)
+    """Forecast total amount paid per usage for the ``horizon`` weeks after the last full week.
+
+    A last week that the sales do not cover to its Saturday is left out of the
+    history and forecast instead.
+    """
+    last = t.sales.agg(F.max("purchase_date")).first()[0]
+    full = weekly_usage_totals(t).where(F.date_add("week_start", 6) <= F.lit(last).cast("date"))
+    return seasonal_forecast(full, horizon=horizon)

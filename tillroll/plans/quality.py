@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.functions.columns import quantity_is_malformed
-from tillroll.sources.tables import RetailTables
+from tillroll.sources.tables import RetailTables, conform_sales
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -78,24 +78,17 @@ def over_length_values(t: RetailTables) -> DataFrame:
     """String values longer than their declared width (in characters), per table and column."""
     frames = []
     for table, widths in S.DECLARED_WIDTHS.items():
-        measures = []
-        for column, width in widths:
-            length = F.char_length(F.col(column))
-            measures += [
-                F.count_if(length > width).alias(f"{column}__violations"),
-                F.max(length).alias(f"{column}__longest"),
-            ]
-        stats = t.raw(table).agg(*measures)
-        for column, width in widths:
-            frames.append(
-                stats.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.lit(width).cast("int").alias("declared_width"),
-                    F.col(f"{column}__violations").cast("bigint").alias("violations"),
-                    F.col(f"{column}__longest").cast("int").alias("longest"),
-                )
+        found = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(width).cast("int").alias("declared_width"),
+                F.count_if(F.char_length(column) > width).alias("violations"),
+                F.max(F.char_length(column)).alias("longest"),
             )
+            for column, width in widths
+        ]
+        frames.append(t.raw(table).agg(F.array(*found).alias("found")).select(F.inline("found")))
     return _union(frames).where(F.col("violations") > 0)
 
 
@@ -108,7 +101,8 @@ def amount_price_mismatch(t: RetailTables) -> DataFrame:
     """Sales whose rounded amount differs from quantity x price x (1 - discount), rounded.
 
     The expected amount is computed in exact decimal arithmetic from the
-    quantity text, the price and the conformed discount (omitted = 0).
+    quantity text, the price and the conformed discount (omitted = 0). A quantity
+    too large for that is reported with a null expected amount, never left out.
     """
     raw = t.raw_sales
     text = F.trim(F.col("quantity"))
@@ -117,6 +111,7 @@ def amount_price_mismatch(t: RetailTables) -> DataFrame:
         "product_id",
         "customer_id",
         "purchase_date",
+        text.try_cast("double").alias("quantity"),
         text.try_cast("decimal(18,8)").alias("quantity_exact"),
         F.round(F.col("amount_paid"), 0).cast("bigint").alias("amount_paid"),
     ).join(t.products.select("product_id", "price", "discount"), "product_id")
@@ -127,12 +122,12 @@ def amount_price_mismatch(t: RetailTables) -> DataFrame:
     )
     expected = F.round(exact, 0).cast("bigint")
     return priced.withColumn("expected_amount", expected).where(
-        F.col("amount_paid") != F.col("expected_amount")
+        F.col("price").isNotNull() & ~F.col("amount_paid").eqNullSafe(F.col("expected_amount"))
     ).select(
         "product_id",
         "customer_id",
         "purchase_date",
-        F.col("quantity_exact").cast("double").alias("quantity"),
+        "quantity",
         "amount_paid",
         "expected_amount",
     )
@@ -153,7 +148,8 @@ def sales_quarantine(t: RetailTables) -> DataFrame:
     Rules in order: amount missing, quantity text not a number, unknown
     customer, unknown product, unknown complaint. Unknown keys are found among
     the distinct sales keys first; the sales are then flagged by joining with
-    those (few) orphan keys.
+    those (few) orphan keys. Most sales cite no complaint: these are spread by a
+    second join key, so that they never meet in one partition.
     """
     raw = t.raw_sales
     flags = []
@@ -164,9 +160,13 @@ def sales_quarantine(t: RetailTables) -> DataFrame:
     ):
         orphans = orphan_keys(raw, column, parent, parent_column).select(column, F.lit(True).alias(flag))
         flags.append((column, orphans, flag))
-    flagged = raw
+    spread = F.when(F.col("complaint_id").isNull(), F.pmod(F.xxhash64("customer_id", "product_id", "loaded_at"), F.lit(4096)))
+    flagged = raw.withColumn("_spread", F.coalesce(spread, F.lit(-1)))
     for column, orphans, _ in flags:
-        flagged = flagged.join(orphans, column, "left")
+        if column == "complaint_id":
+            flagged = flagged.join(orphans.withColumn("_spread", F.lit(-1).cast("bigint")), [column, "_spread"], "left")
+        else:
+            flagged = flagged.join(orphans, column, "left")
     reason = (
         F.when(F.col("amount_paid").isNull(), F.lit("amount_missing"))
         .when(quantity_is_malformed("quantity"), F.lit("quantity_unparsable"))
@@ -175,3 +175,20 @@ def sales_quarantine(t: RetailTables) -> DataFrame:
         .when(F.col("_no_complaint"), F.lit("unknown_complaint"))
     )
     return flagged.select(*S.RAW_SCHEMAS[S.SALES].fieldNames(), reason.alias("reject_reason"))
+
+
+def store_quarantine(t: RetailTables, target: str) -> DataFrame:
+    """Check all sales and store them: accepted rows conformed, rejected ones raw with their reason.
+
+    Writes ``accepted_sales`` and ``quarantined_sales`` under ``target``, replacing
+    those of an earlier run, and returns every checked row. The check itself runs
+    once, into ``checked_sales``.
+    """
+    spark = t.raw_sales.sparkSession
+    sales_quarantine(t).write.mode("overwrite").parquet(f"{target}/checked_sales")
+    checked = spark.read.parquet(f"{target}/checked_sales")
+    accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    conform_sales(accepted).write.mode("overwrite").parquet(f"{target}/accepted_sales")
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    rejected.write.mode("overwrite").parquet(f"{target}/quarantined_sales")
+    return checked
