@@ -85,6 +85,26 @@ def test_near_duplicates_group_and_blank_texts_stay_alone(docs):
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_near_duplicates_match_brute_force(spark):
+    r, texts = random.Random(5), []
+    for seed, words in enumerate((1500, 2100, 4000)):
+        base = _sentence(seed, words).split()
+        for edits in (0, words // 60, words // 45, words // 38, words // 30, words // 10):
+            changed = list(base)
+            for at in r.sample(range(words), edits):
+                changed[at] = "edited"
+            texts.append(" ".join(changed))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    want = list(range(len(texts)))
+    for b, y in enumerate(sets):
+        for a, x in enumerate(sets[:b]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                want = [min(want[a], want[b]) if c in (want[a], want[b]) else c for c in want]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {d.doc_id: d.component_id for d in jaccard.near_duplicates(made, 5, 80).collect()}
+    assert [found[i] for i in range(len(texts))] == want and 3 < len(set(want)) < len(texts)
+
+
 def test_edited_benchmark_item_is_found(spark, docs):
     item = _sentence(9, 40)
     leak = _sentence(10, 50) + " " + item[:90] + "Q" + item[92:] + " " + _sentence(11, 50)

@@ -8,7 +8,8 @@ cent of the union. The search for links is exact up to collisions of 64-bit text
 2. Texts with equal sets form one class; only classes are compared.
 3. Only the first n-grams of a class, its prefix, are indexed: classes that link
    share one of them. Length, position and the sizes of set parts (the suffix
-   filter) rule out most pairs before any set is compared.
+   filter) rule out most pairs before any set is compared. Large sets have more
+   parts, which are looked at once a pair has passed the other filters.
 4. Large groups are not compared pair by pair. First each class is compared with
    one or a few others of its groups; then only pairs between classes that are
    not yet connected are left, and all of those are compared. So every link is
@@ -95,6 +96,19 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def _fine_parts(grams: np.ndarray) -> bytes | None:
+    """Sizes of a large set's parts, with 4 to 8 n-grams in each on average.
+
+    ``PARTS`` parts suffice for small sets, which get none. Nor do sets with a part
+    too large for its byte; their pairs go on to the exact comparison.
+    """
+    if len(grams) <= 16 * PARTS:
+        return None
+    count = 1 << (len(grams) // 4).bit_length() - 1
+    sizes = np.bincount((grams & U64(count - 1)).astype(np.int64), minlength=count)
+    return sizes.astype(np.uint8).tobytes() if sizes.max() < 256 else None
+
+
 def _described(length: int, classes: Callable[[], np.ndarray]):
     """Set size, content hash and part sizes of each text."""
 
@@ -109,8 +123,9 @@ def _described(length: int, classes: Callable[[], np.ndarray]):
                         pa.array(np.diff(bounds).astype(np.int32)),
                         _signed(_summed(tx.mix(grams), bounds)),
                         pa.array([p.tobytes() for p in np.minimum(parts, 65535).astype(np.uint16).reshape(-1, PARTS)], pa.binary()),
+                        pa.array([_fine_parts(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                     ],
-                    ["doc_id", "size", "node", "parts"],
+                    ["doc_id", "size", "node", "parts", "fine"],
                 )
 
     return made
@@ -231,6 +246,25 @@ def _candidates(percent: int, hubs: int, seed: int):
     return made
 
 
+def _may_link(percent: int):
+    """Pairs whose fine parts do not differ by more than linked sets may."""
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = np.ones(batch.num_rows, bool)
+            for k, (x, y) in enumerate(zip(batch["fine_a"], batch["fine_b"], strict=True)):
+                if x.is_valid and y.is_valid:
+                    x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                    # The larger number of parts is a multiple of the smaller.
+                    count = min(len(x), len(y))
+                    x, y = (v.reshape(-1, count).sum(0, dtype=np.int64) for v in (x, y))
+                    both = int(x.sum() + y.sum())
+                    left[k] = np.abs(x - y).sum() <= both - 2 * -(-both * percent // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(left))
+
+    return made
+
+
 def _verified(percent: int):
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,12 +310,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = docs.mapInArrow(
-        _described(length, classes), f"doc_id {kind}, size int, node long, parts binary"
+        _described(length, classes), f"doc_id {kind}, size int, node long, parts binary, fine binary"
     ).checkpoint()
     nodes = (
         described.where("size > 0")
         .groupBy("node", "size")
-        .agg(F.min("doc_id").alias("doc"), F.first("parts").alias("parts"))
+        .agg(F.min("doc_id").alias("doc"), F.first("parts").alias("parts"), F.first("fine").alias("fine"))
         .checkpoint()
     )
     grams, count = nodes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
@@ -295,6 +329,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     )
     postings = packed.groupBy("shard").applyInArrow(_shared(percent), "gram long, node long, place int").checkpoint().coalesce(shards)
 
+    fine = nodes.where("fine is not null").select("node", "fine")
     links = compared = None
     labels = nodes.select("node", "size", "parts", F.col("node").alias("component"))
     for turn, hubs in enumerate((1, 16, 32, 0)):
@@ -303,6 +338,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         pairs = pairs.checkpoint().coalesce(shards).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = (
+            pairs.join(fine.select(F.col("node").alias("a"), F.col("fine").alias("fine_a")), "a", "left")
+            .join(fine.select(F.col("node").alias("b"), F.col("fine").alias("fine_b")), "b", "left")
+            .select("a", "b", "fine_a", "fine_b")
+            .mapInArrow(_may_link(percent), "a long, b long")
+        )
         pairs = pairs.coalesce(shards).checkpoint()
         compared = pairs if compared is None else compared.unionByName(pairs)
         members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
