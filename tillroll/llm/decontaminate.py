@@ -1,29 +1,29 @@
 """Finding benchmark items inside documents, also when they were slightly edited.
 
-1. Stretches of text that share many ``GRAM``-byte strings with the benchmark are
-   found through a bit table of fixed size. Windows of the items' sizes are laid
-   at every word there.
-2. A random walk over each window, the CGK embedding, turns edit distance into
-   Hamming distance: both texts repeat or pass a byte by the same random rule, so
-   they fall back into step after an edit. Sampled positions of the walk are the
-   keys of a locality-sensitive hash; there are as many keys as ``RECALL`` asks
-   for when ``AGREE`` of the positions agree.
-3. Windows and items that share a key are compared: the least edit distance of the
-   item to any part of the text around the window decides.
+1. An item that may have ``k`` edits is cut into ``k + 1`` pieces. Wherever the item
+   stands, at least one piece is unchanged, so every place in a document that equals
+   a piece, at any byte, gives a candidate: the stretch where the item would stand.
+2. One edit changes at most ``GRAM`` of the item's ``GRAM``-byte strings. Candidates
+   with fewer of them than ``k`` edits leave are dropped.
+3. The least edit distance of the item to any part of the stretch decides.
+
+No step loses an item within the allowed edits, however they are spread and whether or
+not the text has spaces between words.
 
 Upper and lower case ASCII letters and all white space count as equal. An item is
-found when at most ``errors`` of its bytes differ.
+found when at most ``errors`` of its bytes differ. A large benchmark is looked for in
+parts of about ``PART_BYTES``, so that what a task holds does not grow with it.
 
 Defined cases: null or empty texts contain nothing and items shorter than
-``GRAM`` bytes are not looked for; repeated items and documents are all reported,
+``SHORTEST`` bytes are not looked for; repeated items and documents are all reported,
 once for each pair of ids; other columns are ignored; empty tables give an empty
 result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +33,11 @@ from pyspark.sql import functions as F
 from tillroll.llm import marks
 from tillroll.llm import text as tx
 
-GRAM = 12
-SHARED = 0.2
-SAMPLED = 10
-AGREE = 0.85
-RECALL = 0.98
-WALKS = 2
-TABLES = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREE**SAMPLED) / WALKS)
-SIZES = np.unique((GRAM * 1.25 ** np.arange(60)).astype(np.int64))
+SHORTEST = 12
+LONGEST_PIECE = 16
+GRAM = 4
+BAND = 32
+PART_BYTES = 2 << 20
 U64 = np.uint64
 
 
@@ -48,88 +45,75 @@ def _plain(data: np.ndarray) -> np.ndarray:
     return np.where(tx.SPACES[data], np.uint8(32), tx.lower(data))
 
 
-def _gram_places(data: np.ndarray) -> np.ndarray:
-    at = np.arange(max(len(data) - GRAM + 1, 0))
-    return (tx.span_hashes(data, at, at + GRAM) % U64(marks.SIZE)).astype(np.int64)
-
-
-def embedding_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Hash keys, ``WALKS * TABLES`` for each window of ``size`` bytes.
-
-    Every walk has its own rule: for each step and byte, stay or go on.
-    """
-    out = []
-    padded = np.append(data, np.uint8(0))
-    for walk in range(WALKS):
-        rule = np.random.default_rng(walk)
-        moves = rule.integers(0, 2, (2 * int(SIZES[SIZES <= size].max()), 256), dtype=np.int8)
-        chosen = np.random.default_rng(1000 * walk + size).integers(0, len(moves), (TABLES, SAMPLED))
-        keys = np.full((len(starts), TABLES), size * WALKS + walk, U64)
-        at = np.zeros(len(starts), np.int64)
-        users = [np.flatnonzero((chosen == step).any(1)) for step in range(len(moves))]
-        for step, tables in enumerate(users):
-            byte = np.where(at < size, padded[np.minimum(starts + at, len(data))], 0)
-            for table in tables:
-                keys[:, table] = tx.mix(keys[:, table] * U64(31) + byte.astype(U64) + U64(1))
-            at += moves[step, byte]
-        out.append(tx.mix(keys + np.arange(TABLES, dtype=U64)))
-    return np.concatenate(out, 1).view(np.int64)
-
-
-def _item_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = tx.utf8(batch["text"])
-        found = [_gram_places(_plain(data[a:b])) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["place"])
-
-
-def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = tx.utf8(batch["text"])
-        data, lengths = _plain(data), np.diff(offsets)
-        for size in SIZES[SIZES <= lengths.max(initial=0)].tolist():
-            own = np.flatnonzero((lengths >= size) & (SIZES[np.searchsorted(SIZES, lengths, "right") - 1] == size))
-            if len(own):
-                keys = embedding_keys(data, offsets[own], size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["item_id"].take(pa.array(own)), pa.array(np.full(len(own), size)), pa.array(list(keys), pa.list_(pa.int64()))],
-                    ["item_id", "size", "keys"],
-                )
-
-
-def _windows(bits, sizes: list[int], errors: float):
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = tx.utf8(batch["text"])
-            for i, j in tx.slices(offsets):
-                part, at = _plain(data[offsets[i] : offsets[j]]), offsets[i : j + 1] - offsets[i]
-                hits = np.concatenate([[0], np.cumsum(marks.has(bits.value, _gram_places(part)))])
-                first, _ = tx.runs(part != 32, at)
-                upto = len(hits) - 1
-                reach = np.minimum(first + sizes[0] * 2, upto)
-                first = first[hits[reach] > hits[np.minimum(first, upto)]]
-                text = np.searchsorted(at, first, "right") - 1
-                for size in sizes:
-                    last = first + size - GRAM + 1
-                    fits = first + size * (1 - errors) <= at[text + 1]
-                    shared = hits[np.minimum(last, upto)] - hits[np.minimum(first, upto)]
-                    use = fits & (shared >= max(1, SHARED * (size - GRAM + 1)))
-                    start, own = first[use], text[use]
-                    if not len(start):
-                        continue
-                    around = int(size * 0.3 + 16)
-                    begin, end = np.maximum(start - around, at[own]), np.minimum(start + size + 2 * around, at[own + 1])
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch["doc_id"].slice(i, j - i).take(pa.array(own)),
-                            pa.array(start - at[own]),
-                            pa.array([part[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary()),
-                            pa.array(list(embedding_keys(part, start, size)), pa.list_(pa.int64())),
-                        ],
-                        ["doc_id", "start", "around", "keys"],
-                    )
-
-    return made
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A 12-bit hash of the ``GRAM`` bytes from each place on."""
+    wide = np.append(data, np.zeros(GRAM - 1, np.uint8)).astype(np.uint32)
+    code = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
+    return (code * np.uint32(0x9E3779B1) >> np.uint32(20)).astype(np.int64)
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[k]`` entries of each k: k, and the entry's number within k."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+class Items:
+    """Benchmark items with their pieces, by length and hash, and their grams."""
+
+    def __init__(self, table: pa.Table, errors: float):
+        self.ids = table["item_id"].combine_chunks()
+        data, offsets = tx.utf8(table["text"].combine_chunks())
+        data, self.sizes = _plain(data), np.diff(offsets)
+        self.texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        self.edits = np.minimum(np.floor(errors * self.sizes).astype(np.int64), self.sizes - 1)
+        item, number = _spread(self.edits + 1)
+        place = number * self.sizes[item] // (self.edits[item] + 1)
+        length = np.minimum(self.sizes // (self.edits + 1), LONGEST_PIECE)[item]
+        hashes = tx.span_hashes(data, offsets[item] + place, offsets[item] + place + length)
+        self.pieces = {}
+        for size in np.unique(length).tolist():
+            own = np.flatnonzero(length == size)
+            own = own[np.argsort(hashes[own], kind="stable")]
+            used = np.zeros(marks.SIZE, bool)
+            used[(hashes[own] % U64(marks.SIZE)).astype(np.int64)] = True
+            self.pieces[size] = hashes[own], item[own], place[own], np.packbits(used, bitorder="little")
+        self.grams = np.zeros(len(self.sizes) * 512, np.uint8)
+        item, number = _spread(self.sizes - GRAM + 1)
+        gram = _grams(data)[offsets[item] + number]
+        np.bitwise_or.at(self.grams, item * 512 + (gram >> 3), np.uint8(1) << (gram & 7).astype(np.uint8))
+        self.least = self.sizes + 1 - GRAM * (self.edits + 1)
+
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text, item and first byte where pieces place an item, and the stretch to compare."""
+        for size, (hashes, items, places, used) in self.pieces.items():
+            at = np.arange(max(len(data) - size + 1, 0))
+            found = tx.span_hashes(data, at, at + size)
+            at = np.flatnonzero(marks.has(used, (found % U64(marks.SIZE)).astype(np.int64)))
+            first = np.searchsorted(hashes, found[at])
+            hit, number = _spread(np.searchsorted(hashes, found[at], "right") - first)
+            piece, at = first[hit] + number, at[hit]
+            item, text = items[piece], np.searchsorted(offsets, at, "right") - 1
+            start, edits = at - places[piece], self.edits[item]
+            fits = (start >= offsets[text] - edits) & (start + self.sizes[item] <= offsets[text + 1] + edits)
+            start, item, text = np.maximum(start, offsets[text])[fits], item[fits], text[fits]
+            # Neighbouring places of an item are compared together.
+            _, once = np.unique(item << 40 | (text + start // BAND), return_index=True)
+            start, item, text = start[once], item[once], text[once]
+            begin = np.maximum(start // BAND * BAND - self.edits[item], offsets[text])
+            end = np.minimum(start // BAND * BAND + BAND + self.sizes[item] + self.edits[item], offsets[text + 1])
+            yield text, item, start, begin, end
+
+    def likely(self, grams: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether a stretch has as many of the item's grams as the allowed edits leave."""
+        out = np.zeros(len(item), bool)
+        for k in range(0, len(item), 4096):
+            own = slice(k, k + 4096)
+            owner, number = _spread(np.maximum(end[own] - begin[own] - GRAM + 1, 0))
+            gram = grams[begin[own][owner] + number]
+            same = self.grams[item[own][owner] * 512 + (gram >> 3)] >> (gram & 7).astype(np.uint8) & 1
+            out[own] = np.bincount(owner, same, len(item[own])) >= self.least[item[own]]
+        return out
 
 
 def least_distance(item: bytes, text: bytes) -> int:
@@ -157,19 +141,24 @@ def least_distance(item: bytes, text: bytes) -> int:
     return best
 
 
-def _verified(errors: float):
+def _found(given):
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = given.value
         for batch in batches:
-            found = np.full(batch.num_rows, -1)
-            for k, (item, around) in enumerate(zip(batch["text"], batch["around"], strict=True)):
-                item = _plain(np.frombuffer(item.as_buffer(), np.uint8)).tobytes()
-                distance = least_distance(item, around.as_py())
-                if distance <= errors * len(item):
-                    found[k] = distance
-            out = pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["item_id"], batch["start"], pa.array(found)], ["doc_id", "item_id", "start", "distance"]
-            )
-            yield out.filter(pa.array(found >= 0))
+            data, offsets = tx.utf8(batch["text"])
+            for i, j in tx.slices(offsets):
+                part, at = _plain(data[offsets[i] : offsets[j]]), offsets[i : j + 1] - offsets[i]
+                grams, rows = _grams(part), []
+                for text, item, start, begin, end in items.candidates(part, at):
+                    for k in np.flatnonzero(items.likely(grams, item, begin, end)).tolist():
+                        distance = least_distance(items.texts[item[k]], part[begin[k] : end[k]].tobytes())
+                        if distance <= items.edits[item[k]]:
+                            rows.append((i + text[k], item[k], start[k] - at[text[k]], distance))
+                text, item, start, distance = np.array(rows, np.int64).reshape(-1, 4).T
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(text)), items.ids.take(pa.array(item)), pa.array(start), pa.array(distance)],
+                    ["doc_id", "item_id", "start", "distance"],
+                )
 
     return made
 
@@ -180,22 +169,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.1) -> Da
     ``start`` is the byte near which the best match begins.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where(F.octet_length("text") >= GRAM).distinct()
+    items = benchmark.select("item_id", "text").where(F.octet_length("text") >= SHORTEST).distinct()
     doc_kind, item_kind = (frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (items, "item_id")))
-    bits = spark.sparkContext.broadcast(marks.marked(items.select("text").mapInArrow(_item_grams, "place long")))
-    keyed = items.mapInArrow(_item_keys, f"item_id {item_kind}, size long, keys array<long>")
-    sizes = sorted(r["size"] for r in keyed.select("size").distinct().collect()) or [GRAM]
-    windows = docs.select("doc_id", "text").mapInArrow(
-        _windows(bits, sizes, errors), f"doc_id {doc_kind}, start long, around binary, keys array<long>"
-    )
-    candidates = (
-        windows.select("doc_id", "start", "around", F.explode("keys").alias("key"))
-        .join(keyed.select("item_id", F.explode("keys").alias("key")).distinct(), "key")
-        .dropDuplicates(["doc_id", "start", "item_id"])
-    )
-    checked = candidates.join(items, "item_id").select("doc_id", "item_id", "start", "around", "text")
+    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    found = []
+    for k in range(parts):
+        given = spark.sparkContext.broadcast(Items(items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).toArrow(), errors))
+        found.append(docs.select("doc_id", "text").mapInArrow(_found(given), f"doc_id {doc_kind}, item_id {item_kind}, start long, distance long"))
     return (
-        checked.mapInArrow(_verified(errors), f"doc_id {doc_kind}, item_id {item_kind}, start long, distance long")
+        reduce(DataFrame.unionAll, found)
         .groupBy("doc_id", "item_id")
         .agg(F.min(F.struct("distance", "start")).alias("best"))
         .select("doc_id", "item_id", "best.distance", "best.start")
