@@ -34,3 +34,10 @@ def test_edits_spread_over_an_item(spark):
                 want[doc, number] = distance
     assert len(want) > 120 and sum(d > 0.07 * len(items[k][1]) for (_, k), d in want.items()) > 40
     assert _pairs(spark, docs, items) == want
+
+
+def test_items_inside_text_without_spaces(spark):
+    # Made up for the test: characters in random order.
+    r = random.Random(5)
+    before, item, after = ("".join(chr(r.randint(0x4E00, 0x9000)) for _ in range(n)) for n in (200, 60, 200))
+    assert _pairs(spark, [(1, before + item + after), (2, before + after)], [(7, item)]) == {(1, 7): 0}
