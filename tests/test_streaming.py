@@ -11,6 +11,7 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pyarrow.compute as pc
@@ -80,6 +81,18 @@ def test_daily_usage_counts_every_row_in_any_order_of_files(spark, feed):
     assert late + sum(r[2] for r in _expected("stream_daily_usage_totals", source)) == table.num_rows
 
 
+def test_each_day_is_marked_closed_once(spark, feed):
+    table, landing, out, _ = feed
+    table = table.slice(0, table.num_rows // 2)  # the feed stops while days are open
+    result = _two_stage(lambda: streams.daily_usage_totals(spark, landing, out, files_per_batch=1), table, landing)
+    newest = pc.max(table["loaded_at"]).as_py()
+    days = [(r.purchase_date, r.cust_usage, r.purchases, r.total_amount) for r in result.collect()]
+    ended = {d for d in days if newest.date() >= d[0] + timedelta(days=8)}
+    log = spark.read.parquet(os.path.join(out, "daily_usage_changes")).where("closed").drop("closed", "batch_id").collect()
+    assert 0 < len(ended) < len(days)
+    assert Counter(map(tuple, log)) == Counter(ended)
+
+
 def test_sales_stored_as_a_folder_of_parts_arrive(spark, feed):
     table, landing, out, _ = feed
     folder = os.path.join(landing, f"{S.SALES}.parquet")

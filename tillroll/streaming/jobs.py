@@ -78,6 +78,7 @@ def _close_of_day(purchase_date: F.Column, lateness_days: int) -> F.Column:
     return F.timestamp_seconds(days.cast("bigint") * 86_400)
 
 
+DAILY_CHANGES = "purchase_date date, cust_usage string, purchases bigint, total_amount bigint, closed boolean, batch_id bigint"
 NOTICES = "customer_id bigint, purchase_date date, loaded_at timestamp, message string, batch_id bigint"
 
 
@@ -98,7 +99,9 @@ def daily_usage_totals(
     the calendar, so it needs no watermark, and files may arrive in any order.
     Every updated total is logged per batch under
     ``<target>/daily_usage_changes``; the returned table is the latest version
-    of each day and usage.
+    of each day and usage. Once the newest ``loaded_at`` reaches the close of a
+    day, its totals are logged marked ``closed``: once, unless a file that comes
+    out of order still brings on-time rows, whose new total follows as closed too.
     """
     changes, checkpoint = paths(target_dir, "daily_usage_changes")
     late_out, late_checkpoint = paths(target_dir, "daily_usage_late")
@@ -109,15 +112,32 @@ def daily_usage_totals(
     late_query = start(
         raw.where(~on_time).writeStream.format("parquet").option("path", late_out), late_checkpoint, once
     )
+    # Late rows add nothing to a total, but they too tell how far the feed has come.
     days = (
         conform_sales(raw)
-        .where(on_time)
         .groupBy("purchase_date", "cust_usage")
-        .agg(F.count("*").alias("purchases"), F.sum("amount_paid").alias("total_amount"))
-    )
-    query = start(
-        days.writeStream.outputMode("update").foreachBatch(overwrite_batch_partition(changes)), checkpoint, once
+        .agg(
+            F.count_if(on_time).alias("purchases"),
+            F.sum(F.when(on_time, F.col("amount_paid"))).alias("total_amount"),
+            F.max("loaded_at").alias("newest"),
+        )
     )
+    write_partition = overwrite_batch_partition(changes)
+
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.unix_micros(F.max("newest"))).first()[0]
+        closed = F.coalesce(F.lit(newest).cast("bigint") >= F.unix_micros(closes_at), F.lit(False))
+        totals = batch.where("purchases > 0").select(
+            "purchase_date", "cust_usage", "purchases", "total_amount", closed.alias("closed")
+        )
+        if batch_id:
+            log = batch.sparkSession.read.schema(DAILY_CHANGES).parquet(changes)
+            logged = _newest_versions(log.where(F.col("batch_id") < batch_id))
+            same = [totals[c].eqNullSafe(logged[c]) for c in totals.columns]
+            totals = totals.join(logged, same, "left_anti")
+        write_partition(totals, batch_id)
+
+    query = start(days.writeStream.outputMode("complete").foreachBatch(log_changes), checkpoint, once)
     if not once:
         return [query, late_query]
     run_to_end(late_query)
@@ -125,14 +145,15 @@ def daily_usage_totals(
     return latest_daily_totals(spark, changes)
 
 
+def _newest_versions(log: DataFrame) -> DataFrame:
+    newest = Window.partitionBy("purchase_date", "cust_usage").orderBy(F.col("batch_id").desc())
+    return log.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
+
+
 def latest_daily_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The newest emitted version of each day and usage from the change log."""
-    log = spark.read.parquet(changes_dir)
-    newest = Window.partitionBy("purchase_date", "cust_usage").orderBy(F.col("batch_id").desc())
-    return (
-        log.withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select("purchase_date", "cust_usage", "purchases", F.col("total_amount").cast("bigint"))
+    return _newest_versions(spark.read.parquet(changes_dir)).select(
+        "purchase_date", "cust_usage", "purchases", F.col("total_amount").cast("bigint")
     )
 
 
