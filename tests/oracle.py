@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 
 from tillroll.schema import TABLES
+from tillroll.streaming.feed import SALES_FEED
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "tillroll" / "plans" / "sql"
 
@@ -39,6 +40,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -49,7 +52,7 @@ def normalise(rows) -> Counter:
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
+    for table in (*TABLES, SALES_FEED):
         path = os.path.join(source_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)

@@ -22,6 +22,7 @@ from tests.conftest import data_dir
 from tests.oracle import duckdb_rows, normalise, reference_sql
 from tillroll import schema as S
 from tillroll.streaming import jobs as streams
+from tillroll.streaming.feed import SALES_FEED
 
 PIECES = 5
 
@@ -114,3 +115,28 @@ def test_bulk_notices_once_each(spark, feed):
     table, landing, out, source = feed
     result = _two_stage(lambda: streams.bulk_order_notices(spark, landing, landing, out, files_per_batch=1), table, landing)
     assert normalise(tuple(r) for r in result.collect()) == _expected("stream_bulk_order_notices", source)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, None])
+def test_days_are_published_once_when_they_close(spark, files_per_batch):
+    source = data_dir("odd")
+    table = pq.read_table(os.path.join(source, f"{SALES_FEED}.parquet"))
+    table = table.take(pc.sort_indices(table, sort_keys=[("loaded_at", "ascending")]))
+    scratch = tempfile.mkdtemp(prefix="run-closing-")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    chunk = -(-table.num_rows // PIECES)
+    for first, last in ((0, 2), (2, PIECES)):
+        for i in range(first, last):
+            path = os.path.join(landing, f"{SALES_FEED}-{i}.parquet")
+            pq.write_table(table.slice(i * chunk, chunk), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        result = streams.closed_daily_totals(spark, landing, out, files_per_batch=files_per_batch)
+    assert normalise(map(tuple, result.collect())) == _expected("stream_daily_usage_totals_closed", source)
+    late = spark.read.parquet(os.path.join(out, "closed_daily_late")).count()
+    versions = [spark.read.parquet(os.path.join(out, "closed_daily_open", str(n))).collect() for n in (0, 1)]
+    last = max(versions, key=lambda rows: max(r.newest or 0 for r in rows))
+    open_days = [r for r in last if r.purchase_date]
+    closed_until = result.agg({"purchase_date": "max"}).first()[0]
+    assert min(r.purchase_date for r in open_days) > closed_until, "closed days are released"
+    assert result.agg({"purchases": "sum"}).first()[0] + sum(r.purchases for r in open_days) + late == table.num_rows

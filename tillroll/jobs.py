@@ -20,15 +20,18 @@ from tillroll.plans import (
     catalog,
     complaints,
     customers,
+    dashboards,
     inventory,
     loads,
+    masterdata,
     models,
     notices,
     quality,
     rankings,
+    recommend,
     trends,
 )
-from tillroll.session import default_output_dir
+from tillroll.session import absolute, default_output_dir
 from tillroll.sources.tables import RetailTables
 from tillroll.streaming import jobs as streams
 
@@ -39,7 +42,7 @@ def _tables(spark: SparkSession, source_dir: str) -> RetailTables:
 
 def output_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder for the tables a job writes: under the session's warehouse, one per source folder."""
-    source = os.path.abspath(source_dir)
+    source = absolute(source_dir).rstrip("/")
     tag = hashlib.sha1(source.encode()).hexdigest()[:10]
     return os.path.join(default_output_dir(spark), f"{os.path.basename(source)}-{tag}")
 
@@ -69,6 +72,21 @@ def coupon_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.coupon_messages(_tables(spark, source_dir))
 
 
+def category_coupon_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.category_coupon_campaign(_tables(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recommendations; their held-out hit rates are written to ``recommendation_hit_rates``."""
+    t = _tables(spark, source_dir)
+    recommend.hit_rates(t).write.mode("overwrite").parquet(f"{output_dir(spark, source_dir)}/recommendation_hit_rates")
+    return recommend.product_recommendations(t)
+
+
+def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return masterdata.customer_master_merge(_tables(spark, source_dir), f"{output_dir(spark, source_dir)}/merge")
+
+
 def customer_ages(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_ages(_tables(spark, source_dir))
 
@@ -98,6 +116,18 @@ def state_city_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Inventory and category demand
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.product_abc_classes(_tables(spark, source_dir))
+
+
+def product_specifications(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.product_specifications(_tables(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.sales_cube(_tables(spark, source_dir))
+
+
 def aged_stock_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.aged_stock_by_category(_tables(spark, source_dir))
 
@@ -151,6 +181,10 @@ def complaints_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return complaints.complaints_by_category(_tables(spark, source_dir))
 
 
+def complaint_work_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return complaints.complaint_work_queue(_tables(spark, source_dir))
+
+
 def complaints_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return complaints.complaints_by_type(_tables(spark, source_dir))
 
@@ -229,6 +263,10 @@ def rolling_four_week_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.rolling_four_week_sales(_tables(spark, source_dir))
 
 
+def closed_month_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.closed_month_restatement(_tables(spark, source_dir))
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.late_arrival_report(_tables(spark, source_dir))
 
@@ -260,6 +298,10 @@ def delay_image(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Data quality
+def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_table_profile(_tables(spark, source_dir))
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.not_null_violations(_tables(spark, source_dir))
 
@@ -366,6 +408,10 @@ def stream_daily_usage_totals(spark: SparkSession, source_dir: str) -> DataFrame
     return streams.daily_usage_totals(spark, source_dir, _stream_target(spark, source_dir))
 
 
+def stream_daily_usage_totals_closed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.closed_daily_totals(spark, source_dir, _stream_target(spark, source_dir))
+
+
 def stream_bulk_order_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.bulk_order_notices(spark, source_dir, source_dir, _stream_target(spark, source_dir))
 

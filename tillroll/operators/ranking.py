@@ -18,7 +18,9 @@ does not scale, so global positions are computed as a distributed prefix scan:
 Ranks with ties (``rank``, ``dense_rank``, ``percent_rank``) are computed on the
 distinct values of the measure, weighted by how often each occurs, and joined
 back on the value. Duplicated values are collapsed by a partial aggregation
-before any shuffle, so a value shared by a third of all rows costs one row.
+before any shuffle, so a value shared by a third of all rows costs one row. On the
+way back (:func:`join_values`) such values go to every task, so the rows that hold
+them stay where they are.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,8 @@ TOTAL = "_total"
 _PART = "_range_part"
 _LPOS = "_local_pos"
 _LBEFORE = "_local_before"
+#: A value held by more than one in this many rows counts as frequent.
+FREQUENT = 10_000
 
 
 def default_partitions(df: DataFrame) -> int:
@@ -95,9 +98,7 @@ def ordered_positions(
     )
     local = ranged.mapInPandas(_local_scan(weight), out_schema)
     # Fix partition numbers and local positions once, on reliable storage.
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
-    frozen = local.checkpoint(eager=True)
-    local.unpersist()
+    frozen = local.checkpoint()
 
     measure = F.lit(1).cast("bigint") if weight is None else F.coalesce(F.col(weight), F.lit(0))
     totals = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"), F.sum(measure).alias("_w"))
@@ -133,6 +134,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
+def join_values(df: DataFrame, values: DataFrame, keys: Sequence[str], count: str = "_rows") -> DataFrame:
+    """``df`` with the columns of ``values``, which has one row for each value of ``keys``; nulls match.
+
+    ``count`` is at least the number of rows of ``df`` with that value. A value that makes up
+    more than one in ``FREQUENT`` of them goes to every task, and there are at most
+    ``FREQUENT`` of those; all others meet their rows in a shuffle, where none is large.
+    ``df`` and ``values`` are read twice, so both should be stored or cheap.
+    """
+    total = values.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) > total / FREQUENT
+    frequent = F.broadcast(values.where(often))
+    found = _null_safe_join(df, frequent, keys)
+    others = df.join(frequent, [df[k].eqNullSafe(frequent[k]) for k in keys], "left_anti")
+    return found.unionByName(_null_safe_join(others, values.where(~often), keys))
+
+
 def value_ranks(
     df: DataFrame,
     measure: str,
@@ -145,7 +162,8 @@ def value_ranks(
     Returns one row per distinct value (null included) -- per group of
     ``partition_by`` when given -- with ``rank`` (1 plus the number of rows
     ordered strictly before the value), ``dense_rank`` (1 plus the number of
-    distinct values before it) and ``rows`` (the number of rows, ``n``).
+    distinct values before it), ``rows`` (the number of rows, ``n``) and ``_rows``
+    (the rows that hold the value).
 
     Groups are ranked in the same single global ordering (group keys first);
     each group's ranks are its global positions minus the group's first
@@ -167,6 +185,7 @@ def value_ranks(
             (F.col(BEFORE) + 1).cast("bigint").alias("rank"),
             (F.col(POS) + 1).cast("bigint").alias("dense_rank"),
             F.col(TOTAL).cast("bigint").alias("rows"),
+            "_rows",
         )
     starts = positioned.groupBy(*keys).agg(
         F.min(POS).alias("_pos0"), F.min(BEFORE).alias("_before0"), F.sum("_rows").alias("_group_rows")
@@ -178,6 +197,7 @@ def value_ranks(
         (F.col(BEFORE) - F.col("_before0") + 1).cast("bigint").alias("rank"),
         (F.col(POS) - F.col("_pos0") + 1).cast("bigint").alias("dense_rank"),
         F.col("_group_rows").cast("bigint").alias("rows"),
+        "_rows",
     )
 
 
@@ -195,7 +215,7 @@ def with_value_ranks(
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint()
     ranks = value_ranks(df, measure, descending, nulls_last, partition_by)
-    return _null_safe_join(df, ranks, [*partition_by, measure])
+    return join_values(df, ranks, [*partition_by, measure]).drop("_rows")
 
 
 def percent_rank(rank: Column | str, rows: Column | str, scale: int = 1) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_of_date, complaint_status, half_up_ratio, is_open, is_resolved
+from tillroll.operators.ranking import POS, join_values, ordered_positions
 from tillroll.sources.tables import RetailTables
 
 
@@ -86,6 +87,34 @@ def open_complaint_ageing(t: RetailTables, as_of: dt.date | str | None = None) -
     )
 
 
+def complaint_work_queue(t: RetailTables) -> DataFrame:
+    """All open complaints in the order to handle them, with the customers to contact.
+
+    The most frequent complaint type comes first (open or not, all its complaints count),
+    then older complaints. Positions run from 1 without gaps or ties; they come from a
+    range-partitioned scan, not from one task. Customers are those whose sales cite the
+    complaint, each once; none gives an empty list.
+    """
+    types = t.complaints.groupBy("complaint_name").agg(F.count(F.lit(1)).alias("type_complaints"))
+    opened = t.complaints.where(is_open("resolved")).select("complaint_id", "complaint_name", "complaint_date")
+    queued = join_values(opened, types, ["complaint_name"], count="type_complaints")
+    order = [F.col("type_complaints").desc(), F.col("complaint_name"), F.col("complaint_date"), F.col("complaint_id")]
+    queued = ordered_positions(queued, order)
+    contacts = (
+        t.sales.where("complaint_id is not null and customer_id is not null")
+        .groupBy("complaint_id")
+        .agg(F.sort_array(F.collect_set("customer_id")).alias("customer_ids"))
+    )
+    return queued.join(contacts, "complaint_id", "left").select(
+        (F.col(POS) + 1).alias("queue_position"),
+        "complaint_id",
+        "complaint_name",
+        "complaint_date",
+        "type_complaints",
+        F.coalesce("customer_ids", F.array().cast("array<bigint>")).alias("customer_ids"),
+    )
+
+
 def complaint_response_lag(t: RetailTables) -> DataFrame:
     """Days from purchase to complaint per complaint type: count, min, max and mean."""
     cited = (

@@ -30,7 +30,7 @@ from tillroll.functions.columns import (
 from tillroll.operators.ranking import percent_rank, row_number, with_value_ranks
 from tillroll.plans import catalog, loads, notices, quality, rankings
 from tillroll.plans.customers import buyer_activity_by_name
-from tillroll.session import default_output_dir
+from tillroll.session import absolute, default_output_dir
 from tillroll.sources.tables import RetailTables
 
 
@@ -39,7 +39,7 @@ def _t(spark: SparkSession, source_dir: str) -> RetailTables:
 
 
 def _scratch(spark: SparkSession, source_dir: str, name: str) -> str:
-    source = os.path.abspath(source_dir)
+    source = absolute(source_dir).rstrip("/")
     tag = hashlib.sha1(source.encode()).hexdigest()[:10]
     return os.path.join(default_output_dir(spark), "constructs", f"{os.path.basename(source)}-{tag}", name)
 

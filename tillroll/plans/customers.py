@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import age_years, as_of_date, full_address, long_date
+from tillroll.plans.inventory import aged_products
 from tillroll.sources.tables import RetailTables
 
 COUPON_TEXT = (
@@ -120,6 +121,61 @@ def coupon_messages(
     return repeat_buyers(t, purchases).select(message.alias("message"))
 
 
+def category_coupon_campaign(
+    t: RetailTables,
+    as_of: dt.date | str | None = None,
+    activity: int = 2,
+    valid_days: int = 30,
+    days: int = 300,
+) -> DataFrame:
+    """Who gets a coupon, and for which categories: those they buy from most, ties all kept.
+
+    A customer earns a coupon with exactly ``activity`` paid sales within one usage. Beside
+    each category stands its number of products in stock for more than ``days`` days, which
+    the coupon may help to sell.
+
+    Sales are read once: they shrink to one row per customer, usage and category, and a
+    customer's rows (bounded by the number of categories) are judged in one place.
+    """
+    per_product = t.sales.groupBy("customer_id", "product_id", "cust_usage").agg(
+        F.count(F.lit(1)).alias("n"), F.count("amount_paid").alias("paid")
+    )
+    categories = F.broadcast(t.categories.select("category_id", "category_name"))
+    known = t.products.select("product_id", "category_id").join(categories.select("category_id"), "category_id", "left_semi")
+    cells = per_product.join(known, "product_id", "left").groupBy("customer_id", "cust_usage", "category_id")
+    by_usage = cells.agg(F.sum("n").alias("n"), F.sum("paid").alias("paid")).groupBy("customer_id", "cust_usage").agg(
+        F.sum("paid").alias("paid"), F.collect_list(F.struct("category_id", "n")).alias("cells")
+    )
+    buyers = by_usage.groupBy("customer_id").agg(
+        F.bool_or(F.col("paid") == activity).alias("earned"), F.flatten(F.collect_list("cells")).alias("cells")
+    )
+    liked = (
+        buyers.where("earned")
+        .select("customer_id", F.inline("cells"))
+        .where("category_id is not null")
+        .groupBy("customer_id", "category_id")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("customer_id")
+        .agg(F.max("n").alias("most"), F.collect_list(F.struct("category_id", "n")).alias("cells"))
+        .select("customer_id", F.inline(F.filter("cells", lambda c: c["n"] == F.col("most"))))
+    )
+    aged = aged_products(t, as_of, days).groupBy("category_id").agg(F.count(F.lit(1)).alias("aged_products"))
+    offers = categories.join(F.broadcast(aged), "category_id", "left")
+    return (
+        liked.join(t.customers.select("customer_id", "customer_name", "email"), "customer_id")
+        .join(F.broadcast(offers), "category_id")
+        .select(
+            "customer_id",
+            "customer_name",
+            "email",
+            "category_id",
+            "category_name",
+            F.date_add(as_of_date(as_of), valid_days).alias("valid_until"),
+            F.coalesce("aged_products", F.lit(0)).alias("aged_products"),
+        )
+    )
+
+
 def customer_ages(t: RetailTables, as_of: dt.date | str | None = None) -> DataFrame:
     """Each customer's age: year of ``as_of`` minus birth year."""
     return t.customers.select("customer_id", age_years("birthdate", as_of).alias("age"))

@@ -12,12 +12,15 @@ share of all products.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_of_date
+from tillroll.operators.ranking import BEFORE, TOTAL, join_values, ordered_positions
 from tillroll.operators.replicate import expand_counts
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import RetailTables
 
 
@@ -162,6 +165,72 @@ def product_sales_summary(t: RetailTables) -> DataFrame:
     )
 
 
+def product_abc_classes(t: RetailTables, a_share: float = 0.80, b_share: float = 0.95) -> DataFrame:
+    """Every catalogue product with its class by share of revenue: A, B or C.
+
+    ``share_before`` is the part of all revenue made by products that sell for strictly
+    more. Products with a share below ``a_share`` are A, below ``b_share`` B, the rest C;
+    products without revenue have share 1. Equal totals share a class, and the limits are
+    compared with the exact fraction.
+
+    The running sum goes over the distinct totals, in a range-partitioned scan.
+    """
+    ensure_checkpoint_dir(t.spark)
+    amounts = t.sales.groupBy("product_id").agg(F.sum("amount_paid").alias("amount"))
+    totals = (
+        t.products.select("product_id", "product_name")
+        .join(amounts, "product_id", "left")
+        .select("product_id", "product_name", F.coalesce("amount", F.lit(0)).alias("total_amount"))
+        .checkpoint()
+    )
+    earning = totals.where("total_amount > 0")
+    values = earning.groupBy("total_amount").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("total_amount").alias("_amount")
+    )
+    values = ordered_positions(values, [F.col("total_amount").desc()], weight="_amount")
+    before, everything = F.col(BEFORE).cast("decimal(20,0)"), F.col(TOTAL).cast("decimal(20,0)")
+
+    def below(share: float) -> F.Column:
+        return before < everything * F.lit(Decimal(str(share)))
+
+    values = values.select(
+        "total_amount",
+        "_rows",
+        (F.col(BEFORE) / F.col(TOTAL)).alias("share_before"),
+        F.when(below(a_share), "A").when(below(b_share), "B").otherwise("C").alias("abc_class"),
+    )
+    # Without revenue, share_before is 1, which only a limit above 1 would let in.
+    least = "A" if a_share > 1 else "B" if b_share > 1 else "C"
+    idle = totals.where("total_amount <= 0").withColumns({"share_before": F.lit(1.0), "abc_class": F.lit(least)})
+    return join_values(earning, values, ["total_amount"]).drop("_rows").unionByName(idle).select(
+        "product_id", "product_name", "total_amount", "share_before", "abc_class"
+    )
+
+
+def product_specifications(t: RetailTables) -> DataFrame:
+    """One row per filled line of each product's description, split at the first colon.
+
+    Lines end with a line feed, or a carriage return and a line feed, and are counted from
+    1 with blank ones included. A line without a colon is all value. Names and values lose
+    spaces and tabs at their ends and are null when nothing is left.
+    """
+    blanks = F.lit(" 	")
+    lines = t.product_dim.select(
+        "product_id", F.posexplode(F.split("product_description", "\r?\n")).alias("line", "text")
+    ).where(F.trim("text", blanks) != "")
+    colon = F.instr("text", ":")
+
+    def part(text: F.Column) -> F.Column:
+        return F.nullif(F.trim(text, blanks), F.lit(""))
+
+    return lines.select(
+        "product_id",
+        (F.col("line") + 1).alias("line_number"),
+        F.when(colon > 0, part(F.substring("text", F.lit(1), colon - 1))).alias("spec_name"),
+        part(F.substring("text", colon + 1, F.length("text"))).alias("spec_value"),
+    )
+
+
 def category_scorecard(t: RetailTables) -> DataFrame:
     """Per category, sold or not: catalogue size, sales rows, units, revenue and complaint rows."""
     catalogue = t.products.groupBy("category_id").agg(F.count(F.lit(1)).alias("product_count"))

@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schema as S
-from tillroll.functions.columns import quantity_is_malformed
+from tillroll.functions.columns import quantity_is_malformed, utc_date
 from tillroll.sources.tables import RetailTables, conform_sales
 
 
@@ -92,6 +93,47 @@ def over_length_values(t: RetailTables) -> DataFrame:
     return _union(frames).where(F.col("violations") > 0)
 
 
+def _column_profile(table: str, field: T.StructField, sketch_bits: int) -> F.Column:
+    """One row of the profile, as aggregates over the table; null where a figure doesn't fit the column's type."""
+    column, kind = F.col(field.name), field.dataType
+    text = isinstance(kind, T.StringType)
+    number = isinstance(kind, (T.IntegralType, T.FractionalType))
+    day = utc_date(column) if isinstance(kind, T.TimestampType) else column if isinstance(kind, T.DateType) else None
+
+    def figure(fits: bool, value, dtype: str) -> F.Column:
+        return (value() if fits else F.lit(None)).cast(dtype)
+
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(column.isNull()).alias("null_count"),
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), F.lit(sketch_bits))), F.lit(0)
+        ).alias("distinct_count"),
+        figure(text, lambda: F.count_if(F.trim(column) == ""), "bigint").alias("blank_count"),
+        figure(text, lambda: F.max(F.char_length(column)), "int").alias("longest_text"),
+        figure(number, lambda: F.min(column), "double").alias("lowest_number"),
+        figure(number, lambda: F.max(column), "double").alias("highest_number"),
+        figure(day is not None, lambda: F.min(day), "date").alias("earliest_date"),
+        figure(day is not None, lambda: F.max(day), "date").alias("latest_date"),
+    )
+
+
+def raw_table_profile(t: RetailTables, sketch_bits: int = 14) -> DataFrame:
+    """What every column of the five raw tables holds: nulls, distinct values, widths and ranges.
+
+    Each table is read once, into one row of aggregates. Distinct values are counted with
+    sketches of ``2 ** sketch_bits`` buckets, whose standard error is below 1% at 14 bits.
+    """
+    frames = []
+    for table in S.TABLES:
+        raw = t.raw(table)
+        found = raw.agg(F.array(*[_column_profile(table, f, sketch_bits) for f in raw.schema.fields]).alias("found"))
+        frames.append(found.select(F.inline("found")))
+    return _union(frames)
+
+
 def malformed_quantities(t: RetailTables) -> DataFrame:
     """Raw sales whose quantity text is present but not a number."""
     return t.raw_sales.where(quantity_is_malformed("quantity"))

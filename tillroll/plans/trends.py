@@ -89,3 +89,21 @@ def late_arrival_report(t: RetailTables, late_after_days: int = LATE_AFTER_DAYS)
             F.max("delay_days").alias("max_delay_days"),
         )
     )
+
+
+def closed_month_restatement(t: RetailTables, close_days: int = 7) -> DataFrame:
+    """Each month's sales as known when its books closed, beside what is known now.
+
+    Books close ``close_days`` days after the midnight (UTC) that ends the month. Sales that
+    arrived later are in the present figures only.
+    """
+    month = F.trunc("purchase_date", "month")
+    closes = (F.unix_date(F.add_months(month, 1)) + close_days).cast("bigint") * 86_400_000_000
+    known = F.unix_micros("loaded_at") < closes
+    months = t.sales.groupBy(month.alias("purchase_month")).agg(
+        F.count_if(known).alias("purchases_at_close"),
+        F.coalesce(F.sum(F.when(known, F.col("amount_paid"))), F.lit(0)).alias("amount_at_close"),
+        F.count(F.lit(1)).alias("purchases_now"),
+        F.coalesce(F.sum("amount_paid"), F.lit(0)).alias("amount_now"),
+    )
+    return months.withColumn("restated_amount", F.col("amount_now") - F.col("amount_at_close"))

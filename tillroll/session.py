@@ -80,6 +80,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def absolute(path: str) -> str:
+    """A local path made absolute; a storage URI as it is."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def default_output_dir(spark: SparkSession) -> str:
     """Where jobs write their tables when no folder is given: the session's warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")

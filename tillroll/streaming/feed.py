@@ -19,15 +19,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema as S
 
-SALES_FILES = f"{S.SALES}*.parquet"
+SALES_FEED = "sales_feed"
 
 
-def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw sales rows from the landing folder as an unbounded DataFrame."""
+def sales_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, table: str = S.SALES
+) -> DataFrame:
+    """Raw sales rows from the landing folder's ``<table>*.parquet`` as an unbounded DataFrame."""
     reader = spark.readStream.schema(S.RAW_SCHEMAS[S.SALES])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{landing_dir.rstrip('/')}/{SALES_FILES}")
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(query: StreamingQuery) -> None:

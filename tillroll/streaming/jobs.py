@@ -5,6 +5,7 @@
   current; late rows update the week they belong to.
 * :func:`daily_usage_totals` totals on-time rows per day and usage; rows that
   arrive over seven days after the day ends go to a late-row table.
+* :func:`closed_daily_totals` publishes the totals of each day once, when it closes.
 * :func:`bulk_order_notices` writes a delay notice to an outbox for each bulk
   purchase as its row arrives (one partition per micro-batch).
 
@@ -24,7 +25,7 @@ from tillroll import schema as S
 from tillroll.functions.columns import sunday_week, utc_date
 from tillroll.plans.notices import bulk_sales, delay_message
 from tillroll.sources.tables import conform_customers, conform_sales, read_raw
-from tillroll.streaming.feed import overwrite_batch_partition, paths, run_to_end, sales_stream, start
+from tillroll.streaming.feed import SALES_FEED, overwrite_batch_partition, paths, run_to_end, sales_stream, start
 
 ALLOWED_LATENESS_DAYS = 7
 
@@ -125,6 +126,7 @@ def daily_usage_totals(
     write_partition = overwrite_batch_partition(changes)
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         newest = batch.agg(F.unix_micros(F.max("newest"))).first()[0]
         closed = F.coalesce(F.lit(newest).cast("bigint") >= F.unix_micros(closes_at), F.lit(False))
         totals = batch.where("purchases > 0").select(
@@ -136,6 +138,7 @@ def daily_usage_totals(
             same = [totals[c].eqNullSafe(logged[c]) for c in totals.columns]
             totals = totals.join(logged, same, "left_anti")
         write_partition(totals, batch_id)
+        batch.unpersist()
 
     query = start(days.writeStream.outputMode("complete").foreachBatch(log_changes), checkpoint, once)
     if not once:
@@ -157,6 +160,73 @@ def latest_daily_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
     )
 
 
+OPEN_DAYS = "purchase_date date, cust_usage string, purchases bigint, total_amount bigint, newest bigint"
+CLOSED_DAYS = "purchase_date date, cust_usage string, purchases bigint, total_amount bigint, batch_id bigint"
+
+
+def closed_daily_totals(
+    spark: SparkSession,
+    landing_dir: str,
+    target_dir: str,
+    once: bool = True,
+    files_per_batch: int | None = None,
+    lateness_days: int = ALLOWED_LATENESS_DAYS,
+) -> DataFrame:
+    """Purchases and amount per day and usage, published once per day when the day closes.
+
+    Reads ``sales_feed*.parquet``, whose files come in the order of ``loaded_at``. A day
+    closes ``lateness_days`` after the midnight (UTC) that ends it; rows that arrive earlier
+    count, all others go to ``<target>/closed_daily_late``. A day is published as soon as
+    the newest ``loaded_at`` reaches its closing time. A file out of order can't change a
+    published day: its rows for such days count as late.
+
+    What is kept between batches is one row per open day and usage and the newest
+    ``loaded_at``. Each batch reads what the one before it left and writes the next version
+    beside it, without the days it has published. So a batch that is run again after a
+    failure starts from the same state and replaces its own output.
+    """
+    out, checkpoint = paths(target_dir, "closed_daily_totals")
+    kept = f"{target_dir}/closed_daily_open"
+    write_closed = overwrite_batch_partition(out)
+    write_late = overwrite_batch_partition(f"{target_dir}/closed_daily_late")
+    closes = F.unix_micros(_close_of_day(F.col("purchase_date"), lateness_days))
+    loaded = F.unix_micros("loaded_at")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session, sales = batch.sparkSession, conform_sales(batch).persist()
+        before = session.createDataFrame([], OPEN_DAYS)
+        if batch_id:
+            before = session.read.schema(OPEN_DAYS).parquet(f"{kept}/{(batch_id - 1) % 2}")
+        reached = before.agg(F.max("newest")).first()[0]
+        newest = max(v for v in (reached, sales.agg(F.max(loaded)).first()[0], 0) if v is not None)
+        on_time = F.coalesce((loaded < closes) & (closes > F.lit(reached or 0)), F.lit(False))
+        counted = sales.where(on_time).groupBy("purchase_date", "cust_usage").agg(
+            F.count(F.lit(1)).alias("purchases"), F.sum("amount_paid").alias("total_amount")
+        )
+        days = (
+            before.where("purchase_date is not null")
+            .drop("newest")
+            .unionByName(counted)
+            .groupBy("purchase_date", "cust_usage")
+            .agg(F.sum("purchases").alias("purchases"), F.sum("total_amount").alias("total_amount"))
+            .persist()
+        )
+        write_closed(days.where(closes <= newest), batch_id)
+        write_late(batch.where(~on_time), batch_id)
+        progress = session.createDataFrame([(None, None, None, None, newest)], OPEN_DAYS)
+        still_open = days.where(closes > newest).withColumn("newest", F.lit(None).cast("bigint"))
+        still_open.unionByName(progress).coalesce(1).write.mode("overwrite").parquet(f"{kept}/{batch_id % 2}")
+        days.unpersist()
+        sales.unpersist()
+
+    feed = sales_stream(spark, landing_dir, files_per_batch, SALES_FEED)
+    query = start(feed.writeStream.foreachBatch(publish), checkpoint, once)
+    if not once:
+        return query
+    run_to_end(query)
+    return spark.read.schema(CLOSED_DAYS).parquet(out).drop("batch_id")
+
+
 def bulk_order_notices(
     spark: SparkSession,
     landing_dir: str,
