@@ -62,7 +62,9 @@ def _metadata(data: np.ndarray, offsets: np.ndarray, names: list[pa.Array]) -> n
     out[:, 0] = np.log1p(size)
     out[:, 1] = out[:, 0] ** 2 / 10
     hashes, at = tx.words(data, offsets)
-    again = np.concatenate([[0], np.cumsum(np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)])])
+    same = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)]
+    same[at[:-1][at[:-1] < len(hashes)]] = False  # a first word repeats nothing
+    again = np.concatenate([[0], np.cumsum(same)])
     count = np.maximum(np.diff(at), 1)
     out[:, 2] = (again[at[1:]] - again[at[:-1]]) / count * 10
     out[:, 3] = np.minimum(size / count, 40) / 5
@@ -77,12 +79,17 @@ def _metadata(data: np.ndarray, offsets: np.ndarray, names: list[pa.Array]) -> n
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 150) -> np.ndarray:
-    """Weights of a logistic regression with an intercept, by accelerated gradient steps."""
-    x, y = np.hstack([x, np.ones((len(x), 1), np.float32)]), y.astype(np.float32)
-    rate = 4 / (np.square(x).sum(1).mean() + 4 * penalty)
+    """Weights of a logistic regression by accelerated gradient steps.
+
+    The last column of ``x`` is all ones, for the intercept. Rows whose ``y`` is negative
+    don't count; ``x`` is large, so they stay in it instead of the others being copied.
+    """
+    used = (y >= 0).astype(np.float32)
+    n, y = used.sum(), y.astype(np.float32)
+    rate = 4 / (np.einsum("ij,ij->i", x, x) @ used / n + 4 * penalty)
     w = momentum = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
-        slope = (_sigmoid(x @ momentum) - y) @ x / len(x) + penalty * np.append(momentum[:-1], 0)
+        slope = (used * (_sigmoid(x @ momentum) - y)) @ x / n + penalty * np.append(momentum[:-1], 0)
         new = momentum - rate * slope.astype(np.float32)
         momentum, w = new + k / (k + 3) * (new - w), new
     return w
@@ -111,8 +118,8 @@ class Model:
         return np.clip(text, -12, 12) * self.views[0] + np.clip(metadata, -12, 12) * self.views[1] + self.views[2]
 
 
-def cotrain(pairs: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Model | None:
-    """Fit one label. ``pairs``: distinct row << 32 | feature; ``labels``: 1, 0, or -1 for none."""
+def cotrain(rows: np.ndarray, features: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Model | None:
+    """Fit one label. ``rows`` and ``features`` are distinct pairs; ``labels``: 1, 0, or -1 for none."""
     known = np.flatnonzero(labels >= 0)
     if len(np.unique(labels[known])) < 2:
         return None
@@ -120,7 +127,6 @@ def cotrain(pairs: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Mode
     train = np.setdiff1d(known, held)
     if len(np.unique(labels[train])) < 2 or len(np.unique(labels[held])) < 2:
         train = held = known
-    rows, features = pairs >> 32, pairs & 0xFFFFFFFF
     # Features that tell the classes apart most surely, by the z-score of their share.
     truth = np.full(len(labels), -1)
     truth[train] = labels[train]
@@ -133,14 +139,16 @@ def cotrain(pairs: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Mode
     chosen = chosen[z[chosen] > 4]
     column = np.full(1 << FEATURE_BITS, -1)
     column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(labels), len(chosen)), np.float32)
-    hit = column[features] >= 0
+    x = np.zeros((len(labels), len(chosen) + 1), np.float32)
+    x[:, -1] = 1
+    hit = np.flatnonzero(column[features] >= 0)
     x[rows[hit], column[features[hit]]] = 1
+    metadata = np.hstack([metadata, np.ones((len(labels), 1), np.float32)])
 
     views, given = (x, metadata), [truth.copy(), truth.copy()]
     for turn in range(ROUNDS + 1):
-        weights = [_logistic(v[g >= 0], g[g >= 0], 1e-3) for v, g in zip(views, given, strict=True)]
-        scores = [v @ w[:-1] + w[-1] for v, w in zip(views, weights, strict=True)]
+        weights = [_logistic(v, g, 1e-3) for v, g in zip(views, given, strict=True)]
+        scores = [v @ w for v, w in zip(views, weights, strict=True)]
         if turn == ROUNDS:
             break
         for mine, other in ((0, 1), (1, 0)):
@@ -149,7 +157,7 @@ def cotrain(pairs: np.ndarray, metadata: np.ndarray, labels: np.ndarray) -> Mode
             for value, certainty in ((1, sure), (0, 1 - sure)):
                 best = free[np.argsort(-certainty[free], kind="stable")][: len(train) // 20]
                 given[other][best[certainty[best] > 0.98]] = value
-    both = np.clip(np.stack(scores, 1), -12, 12)[held].astype(np.float32)
+    both = np.clip(np.stack([*scores, np.ones(len(labels))], 1), -12, 12)[held].astype(np.float32)
     words = np.zeros(1 << FEATURE_BITS, np.float32)
     words[chosen] = weights[0][:-1]
     return Model(words, float(weights[0][-1]), weights[1], _logistic(both, labels[held], 1e-3, 400))
@@ -191,9 +199,11 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000, most_unla
     if not rows.num_rows:
         return dict.fromkeys(LABELS)
     features = [np.frombuffer(v.as_py(), np.int32) for v in rows["features"]]
-    pairs = np.concatenate([np.int64(i) << 32 | f.astype(np.int64) for i, f in enumerate(features)])
+    owners = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
+    features = np.concatenate(features)
     metadata = np.stack([np.frombuffer(v.as_py(), np.float32) for v in rows["metadata"]])
-    return {name: cotrain(pairs, metadata, rows[name].fill_null(-1).to_numpy().astype(int)) for name in LABELS}
+    rows = rows.select(LABELS)
+    return {name: cotrain(owners, features, metadata, rows[name].fill_null(-1).to_numpy().astype(int)) for name in LABELS}
 
 
 def score_documents(docs: DataFrame, models: dict[str, Model | None]) -> DataFrame:

@@ -6,13 +6,12 @@ and short texts have signatures. A fingerprint is the set of its text's
 signatures, each 32 bits, sorted and written in base64. Text that moves or is
 framed by other text keeps its signatures.
 
-Likeness is the Jaccard similarity of two sets. Sets whose lengths fall so far
-apart that it cannot reach ``FLOOR`` are not compared; their likeness, and any
-below the floor, is 0.
+Likeness is the Jaccard similarity of two sets.
 
 Defined cases: null and empty texts have the empty fingerprint, alike to each
 other (1) and to nothing else (0); a text without content words has one
-signature of the whole text; equal texts have equal fingerprints.
+signature of the whole text; equal texts have equal fingerprints, in repeated rows too. The
+functions work on columns, so other columns and empty tables are no matter to them.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ ANCHORS = (
     "de el los las y con por no se su"
 ).split()
 CHAIN = 2
-FLOOR = 0.05
 
 _words = np.frombuffer("".join(ANCHORS).encode(), np.uint8)
 _ends = np.cumsum([len(w) for w in ANCHORS])
@@ -69,9 +67,8 @@ def _signatures(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return owner[used], (value[used] >> tx.U64(32)).astype("<u4")
 
 
-@arrow_udf(StringType())
-def fingerprint(text: pa.Array) -> pa.Array:
-    """The fingerprint of each text."""
+def fingerprints(text: pa.Array) -> pa.Array:
+    """The fingerprint of each text in a column."""
     data, offsets = tx.utf8(text)
     out: list[str] = []
     for i, j in tx.slices(offsets):
@@ -89,16 +86,24 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-@arrow_udf(DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of the fingerprints in two columns."""
     out = np.zeros(len(left))
     for k, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True)):
         if a == b:
             out[k] = 1
-        elif a and b and min(len(a), len(b)) >= FLOOR * max(len(a), len(b)):
+        elif a and b:
             x, y = (np.frombuffer(base64.b64decode(v), "<u4") for v in (a, b))
             both = len(np.intersect1d(x, y, assume_unique=True))
-            share = both / (len(x) + len(y) - both)
-            out[k] = share if share >= FLOOR else 0
+            out[k] = both / (len(x) + len(y) - both)
     return pa.array(out)
+
+
+@arrow_udf(StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
+    return fingerprints(text)
+
+
+@arrow_udf(DoubleType())
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+    return similarity(left, right)
