@@ -46,6 +46,15 @@ def test_budget_goes_to_siblings_before_other_branches():
     leaves = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     assert mixing.share_budget(leaves, {}, 100, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
     assert sum(mixing.share_budget(leaves, {}, 10_000, 2).values()) == 420
+    assert mixing.share_budget(leaves, {("a", "y"): 0}, 150, 1) == {("a", "x"): 10, ("a", "y"): 0, ("b", "z"): 100}
+
+
+def test_empty_texts_join_whole_passes_only(spark):
+    rows = [(i, "a b c d" if i % 2 else (" ", None)[i % 4 // 2], "s") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_to_weights(docs, [docs.source], {}, budget_share=0.5).collect()
+    assert 100 <= len(mixed) <= 101 and all(r.doc_id % 2 for r in mixed)
+    assert len({r.doc_id for r in mixing.mix_to_weights(docs, [docs.source], {}, budget_share=1.5).collect()}) == 400
 
 
 def test_mix_reaches_its_budget(docs):
@@ -123,6 +132,17 @@ def test_archives_give_back_payloads_in_segments(spark, tmp_path):
         2: ("revisit", "<urn:page:1>", 18000), 3: ("response", None, 0), 5: ("revisit", "<urn:page:1>", 18000)}
 
 
+def test_pages_without_an_id_are_stored_in_full(spark, tmp_path):
+    folder, html = str(tmp_path / "archives"), "made up " * 900
+    rows = [(None, "u", html), (None, None, html), (3, "u", html), (None, None, None)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder, segment_bytes=1000)
+    found = [(r.record_id.split("#")[0], r.record_type, r.payload_bytes) for r in warc.read_archives(spark, folder).collect()]
+    assert sorted(found) == [("<urn:page:", "response", 0), *[("<urn:page:", "response", 7200)] * 2, ("<urn:page:3", "response", 7200)]
+    empty = str(tmp_path / "none")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_edited_counts_equal_counts_of_the_edited_text():
     counts = tokens.load_counts(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     r = random.Random(4)

@@ -3,7 +3,7 @@
 Every leaf of the tree may be read for at most ``max_epochs`` passes. The token
 budget flows down the tree by weight; what a node cannot supply goes to its
 siblings first, and only what all of them together cannot supply goes back to
-their parent's siblings. Within a leaf, whole passes are taken first; the last,
+their parent's siblings. A node of weight 0 gets nothing in either case. Within a leaf, whole passes are taken first; the last,
 partial pass takes the documents in a seeded order until its tokens are reached.
 
 The order's cut-off is found from sums over 4,096 equal hash ranges and then
@@ -39,8 +39,9 @@ def share_budget(
     room: dict[tuple, float] = {}
     children: dict[tuple, set[tuple]] = {}
     for path, tokens in leaves.items():
+        used = all(weights.get(path[:depth], 1) for depth in range(1, len(path) + 1))
         for depth in range(len(path) + 1):
-            room[path[:depth]] = room.get(path[:depth], 0) + tokens * max_epochs
+            room[path[:depth]] = room.get(path[:depth], 0) + tokens * max_epochs * used
             if depth:
                 children.setdefault(path[: depth - 1], set()).add(path[:depth])
     given = {(): min(budget, room.get((), 0))}
@@ -128,9 +129,11 @@ def mix_to_weights(
     )
     chosen = plan.join(cuts, "leaf", "left").checkpoint()
     kept = [c for c in docs.columns if c.lower() != "epoch"]
-    passes = F.col("whole") + F.when(order(F.col("whole"), F.col("row.doc_id")) <= F.col("last"), 1).otherwise(0)
+    filled = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]") if tokens is None else tokens > 0, F.lit(False))
+    last = F.col("filled") & (order(F.col("whole"), F.col("row.doc_id")) <= F.col("last"))
+    passes = F.col("whole") + F.when(last, 1).otherwise(0)
     return (
-        docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), leaf.alias("leaf"))
+        docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), leaf.alias("leaf"), filled.alias("filled"))
         .join(F.broadcast(chosen), "leaf")
         .withColumn("passes", passes)
         .where("passes > 0")

@@ -13,7 +13,8 @@ Segments may lie in different archives. Only segmented records are shuffled.
 Record ids are ``<urn:page:ID#N>``: N tells rows that repeat a page id apart, and
 a revisit refers to ``<urn:page:ID>``.
 
-Defined cases: a null payload is empty; a null url gives no target header; a
+Defined cases: a null payload is empty; a null url gives no target header; a page without
+an id is always stored in full, with nothing in the place of ID; a
 record whose segments are missing, repeated or of the wrong total length is
 returned with a null payload; an empty table gives empty archives; other columns
 are ignored.
@@ -71,9 +72,12 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 32768) ->
     sized = pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size")
     )
+    # Small payloads match nothing, so they are spread instead of meeting under one digest.
+    match = F.when(F.col("size") >= REVISIT_BYTES, F.col("digest")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    sized = sized.withColumn("match", match)
     shared = (
         sized.where(F.col("size") >= REVISIT_BYTES)
-        .groupBy("digest")
+        .groupBy("match")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
@@ -92,9 +96,9 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 32768) ->
     known = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n")).cast("binary")
     revisit = F.col("original").isNotNull() & (F.col("original") != F.col("page_id"))
     blocks = (
-        sized.join(shared, "digest", "left")
+        sized.join(shared, "match", "left")
         .withColumn("revisit", revisit)
-        .withColumn("record_id", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit("#"), F.monotonically_increasing_id(), F.lit(">")))
+        .withColumn("record_id", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("#"), F.monotonically_increasing_id(), F.lit(">")))
         .withColumn("block", F.when(F.col("revisit"), known).otherwise(chunked))
         .withColumn("total", F.octet_length("block"))
         .select("*", F.posexplode(_split(F.col("block"), segment_bytes)).alias("place", "part"))
