@@ -130,8 +130,10 @@ def _left(swept: DataFrame) -> list[tuple]:
 def _round(opened: DataFrame, rows: int) -> tuple[DataFrame, list[tuple]]:
     """One sweep over ``opened(item, sequence_id, size)``, and what it left; a gap has item -1 and its size."""
     order = [F.col("size").desc(), F.col("item") >= 0, "item", "sequence_id"]
-    ranged = opened.repartitionByRange(partitions_for(rows, 1), *order).sortWithinPartitions(*order)
-    swept = ranged.withColumn("part", F.spark_partition_id()).mapInArrow(_swept, _OPEN).checkpoint()
+    ranges = partitions_for(rows, 1)
+    # What fits one range needs no shuffle.
+    ranged = opened.repartitionByRange(ranges, *order) if ranges > 1 else opened.coalesce(1)
+    swept = ranged.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()).mapInArrow(_swept, _OPEN).checkpoint()
     left = _left(swept)
     across = _across([r[:3] for r in left])
     if not across:
