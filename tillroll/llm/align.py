@@ -44,7 +44,7 @@ from tillroll.session import work_dir
 
 FREQUENT = 1 << 20
 #: Bytes of text that are aligned together.
-SLICE = 4 << 20
+SLICE = 2 << 20
 #: Words that are encoded in one go.
 STRETCH = 64
 _cuts = re.compile(r"(?<=\S)(?= +\S)")
@@ -210,6 +210,13 @@ def _codes(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), kind), offsets // np.dtype(kind).itemsize
 
 
+def _thousands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most 1,000 at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            yield batch.slice(start, 1000)
+
+
 def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` stand in the sorted ``keys``, and where those do."""
     place = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
@@ -235,7 +242,7 @@ def link_counts(
     aligned = spark.read.parquet(folder)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _thousands(batches):
             pairs, counts = np.unique(_codes(batch["links"], kind)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], ["pair", "n"])
 
@@ -251,7 +258,7 @@ def link_counts(
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = given.value
-        for batch in batches:
+        for batch in _thousands(batches):
             codes, offsets = _codes(batch["links"], kind)
             found, place = _places(keys, codes)
             count, top = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
@@ -262,7 +269,7 @@ def link_counts(
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *map(pa.array, (np.diff(offsets), sums[1], sums[0]))], [*kept, *added])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _thousands(batches):
             codes, offsets = _codes(batch["links"], kind)
             rare = ~_places(given.value[0], codes)[0]
             rows = np.repeat(batch["row"].to_numpy(), np.diff(offsets))
