@@ -416,6 +416,8 @@ def test_quarantine_stores_every_sale_once(spark, tmp_path):
         assert {r.reject_reason for r in rejected} == reasons and len(rejected) == 4
 
 
-def test_price_mismatch_reports_a_quantity_beyond_decimal_width(spark):
-    t = retail(spark, products=[{"product_id": "P1", "price": 5}], sales=[sale(1, 5), sale(1, 5, quantity="123456789012")])
-    assert [(r.quantity, r.expected_amount) for r in quality.amount_price_mismatch(t).collect()] == [(123456789012.0, None)]
+def test_price_mismatch_is_exact_for_long_quantities(spark):
+    quantities = ["1", "123456789012", "0." + "0" * 8 + "9", "0.1" + "0" * 30, "0.09999999999", "9" * 19, "9" * 25]
+    t = retail(spark, products=[{"product_id": "P1", "price": 5}], sales=[sale(1, 5, quantity=q) for q in quantities])
+    found = {r.quantity: r.expected_amount for r in quality.amount_price_mismatch(t).collect()}
+    assert found == {123456789012.0: 617283945060, 9e-9: 0, 0.1: 1, 0.09999999999: 0, float("9" * 19): None, float("9" * 25): None}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from tillroll.plans import (
     complaints,
     customers,
     dashboards,
+    export,
     inventory,
     loads,
     masterdata,
@@ -87,6 +89,12 @@ def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return masterdata.customer_master_merge(_tables(spark, source_dir), f"{output_dir(spark, source_dir)}/merge")
 
 
+def anonymous_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales for outside analysts; without ``spark.tillroll.export.secret`` each export has its own buyer codes."""
+    secret = spark.conf.get("spark.tillroll.export.secret", None) or secrets.token_hex(32)
+    return export.anonymous_sales_export(_tables(spark, source_dir), f"{output_dir(spark, source_dir)}/export", secret)
+
+
 def customer_ages(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_ages(_tables(spark, source_dir))
 
@@ -185,6 +193,14 @@ def complaint_work_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     return complaints.complaint_work_queue(_tables(spark, source_dir))
 
 
+def complaint_spend_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return complaints.complaint_spend_impact(_tables(spark, source_dir))
+
+
+def product_quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return complaints.product_quality_alerts(_tables(spark, source_dir))
+
+
 def complaints_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return complaints.complaints_by_type(_tables(spark, source_dir))
 
@@ -267,6 +283,10 @@ def closed_month_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.closed_month_restatement(_tables(spark, source_dir))
 
 
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.sales_change_drivers(_tables(spark, source_dir))
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.late_arrival_report(_tables(spark, source_dir))
 

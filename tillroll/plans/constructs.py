@@ -229,13 +229,13 @@ def group_count_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def group_multi(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Purchases and amount per usage, month number and category, in one pass."""
-    t = _t(spark, source_dir)
-    amounts = t.sales.select("product_id", "purchase_date", "cust_usage", "amount_paid").join(
-        join_product_category(spark, source_dir).select("product_id", "category_name"), "product_id"
-    )
-    return amounts.groupBy("cust_usage", F.month("purchase_date").alias("purchase_month"), "category_name").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount_paid").alias("total_amount")
+    """Purchases and amount per usage, month number and category; sales are summed per product before the join."""
+    per_product = _t(spark, source_dir).sales.groupBy(
+        "product_id", "cust_usage", F.month("purchase_date").alias("purchase_month")
+    ).agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_paid").alias("total_amount"))
+    amounts = per_product.join(join_product_category(spark, source_dir).select("product_id", "category_name"), "product_id")
+    return amounts.groupBy("cust_usage", "purchase_month", "category_name").agg(
+        F.sum("purchases").alias("purchases"), F.sum("total_amount").alias("total_amount")
     )
 
 

@@ -139,12 +139,26 @@ def malformed_quantities(t: RetailTables) -> DataFrame:
     return t.raw_sales.where(quantity_is_malformed("quantity"))
 
 
+def _times_quantity(quantity: str, factor: F.Column) -> F.Column:
+    """Quantity text times a ``decimal(17,4)``, rounded half up to a whole number.
+
+    One decimal can't hold the product of long numbers, so the digits before and after
+    the point are multiplied apart: up to 20 before it and 18 after it count. Null for
+    more digits before it, or a product beyond a bigint.
+    """
+    whole = F.substring_index(quantity, ".", 1).try_cast("decimal(20,0)") * factor
+    digits = F.when(F.contains(quantity, F.lit(".")), F.substring(F.substring_index(quantity, ".", -1), 1, 18))
+    part = F.concat(F.lit("0."), F.coalesce(digits, F.lit("0"))).cast("decimal(18,18)") * factor
+    rest = (whole - F.floor(whole)).cast("decimal(5,4)") + part
+    return (F.floor(whole) + F.round(rest, 0)).try_cast("bigint")
+
+
 def amount_price_mismatch(t: RetailTables) -> DataFrame:
     """Sales whose rounded amount differs from quantity x price x (1 - discount), rounded.
 
     The expected amount is computed in exact decimal arithmetic from the
-    quantity text, the price and the conformed discount (omitted = 0). A quantity
-    too large for that is reported with a null expected amount, never left out.
+    quantity text, the price and the conformed discount (omitted = 0). A sale whose
+    expected amount exceeds a bigint is reported with null in its place, never left out.
     """
     raw = t.raw_sales
     text = F.trim(F.col("quantity"))
@@ -154,15 +168,11 @@ def amount_price_mismatch(t: RetailTables) -> DataFrame:
         "customer_id",
         "purchase_date",
         text.try_cast("double").alias("quantity"),
-        text.try_cast("decimal(18,8)").alias("quantity_exact"),
+        text.alias("quantity_text"),
         F.round(F.col("amount_paid"), 0).cast("bigint").alias("amount_paid"),
     ).join(t.products.select("product_id", "price", "discount"), "product_id")
-    exact = (
-        F.col("quantity_exact")
-        * F.col("price").cast("decimal(12,0)")
-        * (F.lit(1).cast("decimal(1,0)") - F.col("discount"))
-    )
-    expected = F.round(exact, 0).cast("bigint")
+    unit_price = F.col("price").cast("decimal(12,0)") * (F.lit(1).cast("decimal(1,0)") - F.col("discount"))
+    expected = _times_quantity("quantity_text", unit_price.cast("decimal(17,4)"))
     return priced.withColumn("expected_amount", expected).where(
         F.col("price").isNotNull() & ~F.col("amount_paid").eqNullSafe(F.col("expected_amount"))
     ).select(

@@ -107,3 +107,57 @@ def closed_month_restatement(t: RetailTables, close_days: int = 7) -> DataFrame:
         F.coalesce(F.sum("amount_paid"), F.lit(0)).alias("amount_now"),
     )
     return months.withColumn("restated_amount", F.col("amount_now") - F.col("amount_at_close"))
+
+
+def sales_change_drivers(t: RetailTables) -> DataFrame:
+    """Each category's change in sales from the year before, split by what drove it.
+
+    Products sold in both years give a volume effect (units at the earlier price) and a
+    price effect (the later units at the change in price); the others are new or dropped.
+    Sales without a usable quantity can't be split and make up ``other_change``. Products
+    of unknown categories form one category without id and name.
+
+    Sales are summed per product and year first. Each such row then stands for its own year
+    and for the "year before" of the next one, so no join of the years is needed.
+    """
+    measured = F.coalesce(F.col("amount_paid").isNotNull() & (F.col("quantity") > 0), F.lit(False))
+    amount, units, other = (F.when(measured, F.col("amount_paid")), F.when(measured, F.col("quantity")), F.when(~measured, F.col("amount_paid")))
+    yearly = t.sales.groupBy("product_id", F.year("purchase_date").alias("year")).agg(
+        F.struct(F.sum(amount).alias("amount"), F.sum(units).alias("units"), F.coalesce(F.sum(other), F.lit(0)).alias("other")).alias("sold")
+    )
+    nothing = F.lit(None).cast(yearly.schema["sold"].dataType)
+    roles = F.array(
+        F.struct(F.col("year").alias("purchase_year"), F.col("sold").alias("now"), nothing.alias("before")),
+        F.struct((F.col("year") + 1).alias("purchase_year"), nothing.alias("now"), F.col("sold").alias("before")),
+    )
+    compared = (
+        yearly.select("product_id", F.inline(roles))
+        .groupBy("product_id", "purchase_year")
+        .agg(F.first("now", ignorenulls=True).alias("now"), F.first("before", ignorenulls=True).alias("before"))
+    )
+
+    a1, u1, a0, u0 = (F.col(c) for c in ("now.amount", "now.units", "before.amount", "before.units"))
+    both = a1.isNotNull() & a0.isNotNull()
+    other_change = F.coalesce("now.other", F.lit(0)) - F.coalesce("before.other", F.lit(0))
+    drivers = {
+        "volume_effect": F.when(both, (u1 - u0) * a0 / u0),
+        "price_effect": F.when(both, a1 - u1 * a0 / u0),
+        "new_products": F.when(a0.isNull(), a1),
+        "dropped_products": F.when(a1.isNull(), -a0),
+        "other_change": other_change,
+        "total_change": F.coalesce(a1, F.lit(0)) - F.coalesce(a0, F.lit(0)) + other_change,
+    }
+    categories = F.broadcast(t.categories.select("category_id", "category_name"))
+    known = t.products.select("product_id", "category_id").join(categories, "category_id")
+    per_category = (
+        compared.join(known, "product_id", "left")
+        .groupBy("purchase_year", "category_id", "category_name")
+        .agg(
+            *[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in drivers.items()],
+            F.max(F.col("now").isNotNull()).alias("_now"),
+            F.max(F.col("before").isNotNull()).alias("_before"),
+        )
+    )
+    same_year = Window.partitionBy("purchase_year")
+    in_both = per_category.withColumn("_both", F.max("_now").over(same_year) & F.max("_before").over(same_year))
+    return in_both.where("_both").select("purchase_year", "category_id", "category_name", *drivers)
