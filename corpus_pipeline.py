@@ -7,7 +7,7 @@ with the same columns; the last returns the mix, with an ``epoch`` per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontaminate import find_leaks
@@ -30,10 +30,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
+def readable(kept: Column) -> Column:
+    """The text of ``kept``, UTF-8 bytes that may hold parts of cut characters, without these parts.
+
+    A cut character would read as U+FFFD. Those that the text has of its own are escaped
+    first, so that they stay.
+    """
+    own = F.replace(F.replace(kept.cast("string"), F.lit("\x01"), F.lit("\x010")), F.lit("\ufffd"), F.lit("\x011"))
+    whole = F.replace(F.make_valid_utf8(own), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\x011"), F.lit("\ufffd")), F.lit("\x010"), F.lit("\x01"))
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has; cut characters go whole."""
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    found = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
+    text = F.when(F.col("n_removed") > 0, readable(F.col("kept"))).otherwise(F.col("kept").cast("string"))
+    found = remove_repeats(docs).withColumn("text", text)
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
