@@ -32,6 +32,7 @@ from tillroll.plans import (
     rankings,
     recommend,
     trends,
+    winback,
 )
 from tillroll.session import absolute, default_output_dir
 from tillroll.sources.tables import RetailTables
@@ -95,6 +96,13 @@ def anonymous_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return export.anonymous_sales_export(_tables(spark, source_dir), f"{output_dir(spark, source_dir)}/export", secret)
 
 
+def customer_purchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast; its errors on held-out days are written to ``purchase_forecast_errors``."""
+    t = _tables(spark, source_dir)
+    winback.forecast_errors(t).write.mode("overwrite").parquet(f"{output_dir(spark, source_dir)}/purchase_forecast_errors")
+    return winback.customer_purchase_forecast(t)
+
+
 def customer_ages(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_ages(_tables(spark, source_dir))
 
