@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from tests.conftest import data_dir
-from tillroll.plans import complaints, customers, inventory, notices, rankings, trends
+from tillroll.plans import complaints, constructs, customers, dashboards, inventory, notices, quality, rankings, trends
 from tillroll.sources.tables import RetailTables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -78,3 +79,25 @@ def test_return_exposure_needs_no_calendar_join(t):
 def test_favourite_category_needs_no_join_back(t):
     text = plan(inventory.customer_favourite_category(t))
     assert "LeftSemi" not in text
+
+
+def sorted_joins(spark, report) -> int:
+    """Joins of ``report()`` that sort their rows where no table is small enough to be sent to all tasks."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        return plan(report()).count("SortMergeJoin")
+    finally:
+        spark.conf.set(name, before)
+
+
+
+def test_sales_without_complaint_are_spread_in_the_quarantine(t):
+    text = plan(quality.sales_quarantine(t))
+    assert re.search(r"ShuffledHashJoin \[complaint_id#\d+, _spread#\d+L\]", text)
+
+
+def test_sales_around_complaints_are_not_sorted(spark, t):
+    """Only cases and their totals, which have one row per customer and complaint, are joined by sorting."""
+    assert sorted_joins(spark, lambda: complaints.complaint_spend_impact(t)) == 1

@@ -180,7 +180,7 @@ def complaint_spend_impact(t: RetailTables, days: int = 90) -> DataFrame:
     )
 
     complained = cases.select("customer_id", "complaint_date").distinct()
-    bought = t.sales.join(cases.select("customer_id").distinct(), "customer_id", "left_semi")
+    bought = t.sales.join(cases.select("customer_id").distinct().hint("shuffle_hash"), "customer_id", "left_semi")
     timeline = (
         bought.groupBy("customer_id", F.col("purchase_date").alias("day"))
         .agg(*totals)
