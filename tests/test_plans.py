@@ -93,6 +93,10 @@ def sorted_joins(spark, report) -> int:
 
 
 
+def test_category_join_does_not_sort_sales(spark):
+    assert sorted_joins(spark, lambda: constructs.join_sales_category(spark, data_dir("sf0.001"))) == 0
+
+
 def test_sales_without_complaint_are_spread_in_the_quarantine(t):
     text = plan(quality.sales_quarantine(t))
     assert re.search(r"ShuffledHashJoin \[complaint_id#\d+, _spread#\d+L\]", text)

@@ -198,7 +198,7 @@ def join_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_sales_category(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     products = join_product_category(spark, source_dir).select("product_id", "category_name")
-    return t.sales.select("product_id", "purchase_date", "cust_usage").join(products, "product_id")
+    return t.sales.select("product_id", "purchase_date", "cust_usage").join(products.hint("shuffle_hash"), "product_id")
 
 
 def join_complaint_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,7 +208,7 @@ def join_complaint_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         t.complaints.select("complaint_id", "complaint_name", "resolved")
         .join(pairs, "complaint_id")
-        .join(products, "product_id")
+        .join(products.hint("shuffle_hash"), "product_id")
         .select("complaint_id", "complaint_name", "resolved", "category_name")
     )
 

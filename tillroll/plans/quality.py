@@ -170,7 +170,7 @@ def amount_price_mismatch(t: RetailTables) -> DataFrame:
         text.try_cast("double").alias("quantity"),
         text.alias("quantity_text"),
         F.round(F.col("amount_paid"), 0).cast("bigint").alias("amount_paid"),
-    ).join(t.products.select("product_id", "price", "discount"), "product_id")
+    ).join(t.products.select("product_id", "price", "discount").hint("shuffle_hash"), "product_id")
     unit_price = F.col("price").cast("decimal(12,0)") * (F.lit(1).cast("decimal(1,0)") - F.col("discount"))
     expected = _times_quantity("quantity_text", unit_price.cast("decimal(17,4)"))
     return priced.withColumn("expected_amount", expected).where(
