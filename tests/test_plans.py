@@ -92,6 +92,9 @@ def sorted_joins(spark, report) -> int:
         spark.conf.set(name, before)
 
 
+def test_customer_join_does_not_sort_sales(spark):
+    assert sorted_joins(spark, lambda: constructs.join_sales_customer(spark, data_dir("sf0.001"))) == 0
+
 
 def test_category_join_does_not_sort_sales(spark):
     assert sorted_joins(spark, lambda: constructs.join_sales_category(spark, data_dir("sf0.001"))) == 0

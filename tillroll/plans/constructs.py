@@ -184,7 +184,7 @@ def match_ignore_case(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_sales_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return t.sales.select("customer_id", "product_id", "amount_paid", "purchase_date").join(
-        t.customers.select("customer_id", "customer_name", "city"), "customer_id"
+        t.customers.select("customer_id", "customer_name", "city").hint("shuffle_hash"), "customer_id"
     )
 
 

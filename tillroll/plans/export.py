@@ -69,7 +69,7 @@ def anonymous_sales_export(
     if not secret:
         raise ValueError("the secret must not be empty")
     buyers = shown_buyers(t, as_of, k).withColumn("buyer", buyer_code("customer_id", secret))
-    sales = t.sales.join(buyers, "customer_id", "left").select(
+    sales = t.sales.join(buyers.hint("shuffle_hash"), "customer_id", "left").select(
         "buyer",
         *SHOWN,
         "product_id",

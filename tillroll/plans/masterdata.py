@@ -54,8 +54,7 @@ def rekeyed_sales(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     changed = mapping.where("old_customer_id != customer_id").select(
         F.col("old_customer_id").alias("_old"), F.col("customer_id").alias("_new")
     )
-    if changed.count() <= FEW_CHANGES:
-        changed = F.broadcast(changed)
+    changed = changed.hint("broadcast" if changed.count() <= FEW_CHANGES else "shuffle_hash")
     joined = sales.join(changed, F.col("customer_id") == F.col("_old"), "left")
     return joined.withColumn("customer_id", F.coalesce("_new", "customer_id")).drop("_old", "_new")
 
