@@ -108,3 +108,9 @@ def test_sales_without_complaint_are_spread_in_the_quarantine(t):
 def test_sales_around_complaints_are_not_sorted(spark, t):
     """Only cases and their totals, which have one row per customer and complaint, are joined by sorting."""
     assert sorted_joins(spark, lambda: complaints.complaint_spend_impact(t)) == 1
+
+
+def test_cube_does_not_shuffle_customers_once_per_subset(spark, t):
+    """Sales, products, customers and their cells are dealt once each; then small totals, twice."""
+    assert sorted_joins(spark, lambda: dashboards.sales_cube(t)) == 0
+    assert "Expand" not in plan(dashboards.sales_cube(t)).split("Generate")[-1]
