@@ -53,6 +53,20 @@ def test_recommendations_are_new_to_the_customer_and_complete(two_tastes):
             assert {int(r.product_id[1:]) % 2 for r in found} == {c % 2}, "other taste"
 
 
+def test_owned_places_are_counted_by_the_free_ones_before_them(spark):
+    rows = [(1, 0, p) for p in (1, 2, 4, 4, 5, 6, 900)] + [(1, 1, 3), (2, 0, 900)]
+    found = recommend._taken(spark.createDataFrame(rows, "customer_id long, list int, place long"), 5).collect()
+    assert [(r.customer_id, sorted(map(tuple, r.taken))) for r in found] == [(1, [(0, 0, 2), (0, 1, 3), (1, 2, 1)])]
+
+
+def test_recommendations_beyond_the_heads_of_lists_are_the_same(two_tastes, monkeypatch):
+    found = []
+    for head in (1000, 12, 1):
+        monkeypatch.setattr(recommend, "HEAD", head)
+        found.append(sorted(map(tuple, recommend.product_recommendations(two_tastes, k=5).collect())))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_tastes_beat_best_sellers_where_customers_differ(two_tastes):
     rates = {r.recommender: r.hit_rate for r in recommend.hit_rates(two_tastes, k=5, held_out_days=90).collect()}
     assert rates["tastes"] > rates["best_sellers"]
