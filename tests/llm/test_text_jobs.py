@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import chat, decontaminate, jaccard, mixing, quality, suffixes, tokens, warc
@@ -88,6 +89,25 @@ def test_repeats_match_brute_force(docs):
     assert {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeats(docs).collect()} == want
 
 
+def test_repeats_travel_by_bucket_and_not_by_document():
+    # Made-up texts: a passage that all share, with letters of their own around it.
+    r = random.Random(3)
+    shared = "".join(r.choices("abcdefgh", k=400))
+    texts = ["".join(r.choices("ijklmnop", k=60)) + shared for _ in range(300)]
+    columns = {"id": range(300), "print": range(300), "text": texts, "row": [{"doc_id": i} for i in range(300)]}
+    bucket = pa.table(columns | {"bucket": pa.array([0] * 300, pa.int32())})
+    owners = suffixes._owners(4)(bucket)
+    shared_by = [suffixes._shared(owners.slice(k, 1)) for k in range(owners.num_rows)]
+    pieces = suffixes._repeated_pieces(4)(bucket, pa.concat_tables(shared_by))
+    copies = pa.concat_tables([suffixes._later_copies(pieces.slice(k, 1)) for k in range(pieces.num_rows)])
+    assert max(t.num_rows for t in (owners, pieces, copies)) <= 4
+    kept = suffixes._cut(bucket.take(pa.array(range(299, -1, -1))), copies)
+    # Letters before the passage go with it where an earlier text has the same ones.
+    want = [len(t) - max((len(os.path.commonprefix([t[::-1], u[::-1]])) for u in texts[:i]), default=0) for i, t in enumerate(texts)]
+    assert kept["kept"].to_pylist() == [t[:n].encode() for t, n in zip(texts, want, strict=True)]
+    assert kept["n_removed"].to_pylist() == [460 - n for n in want] and kept["n_spans"].to_pylist() == [0] + [1] * 299
+
+
 def test_near_duplicates_group_and_blank_texts_stay_alone(docs):
     found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, 5, 80).collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10, 11: 11}

@@ -16,7 +16,10 @@ A suffix array of the whole corpus would hold several times its size. Instead:
    which move to disk when they outgrow memory. Runs of equal windows in that
    order show the smallest document id of each.
 
-The number of shards follows the size of the corpus.
+Texts are read in buckets of some MB, and the texts of a bucket always in the same
+order. So a bucket and a shard exchange one row each way, which names places in the
+bucket instead of documents. The number of shards follows the size of the corpus;
+buckets also grow with it, so that these rows don't become many and small.
 
 Defined cases: null and empty texts have no bytes and no matches; rows that share
 an id never remove each other's text; a null id counts as larger than all others;
@@ -26,7 +29,7 @@ columns named as the added ones are replaced; an empty table gives an empty resu
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -167,12 +170,19 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text[first], first, stop + WINDOW, tx.mix(owner[first] + U64(1))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, tuple]]:
-    for batch in batches:
-        data, offsets = tx.utf8(batch["text"])
-        for i, j in tx.slices(offsets, 2 << 20):
-            part, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
-            yield batch.slice(i, j - i), part, at, _pieces(part, at)
+def _ordered(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows of a bucket in an order that does not depend on how they came, their bytes and offsets."""
+    table = table.take(pa.array(np.lexsort((table["print"].to_numpy(), table["id"].to_numpy())))).combine_chunks()
+    return table, *tx.utf8(table["text"].chunk(0))
+
+
+def _bucket_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_pieces`` of a whole bucket, found in a few MB of text at a time."""
+    parts = []
+    for i, j in tx.slices(offsets, 2 << 20):
+        text, first, end, codes = _pieces(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+        parts.append((text + i, first + offsets[i], end + offsets[i], codes))
+    return tuple(np.concatenate(c) for c in zip(*parts, strict=True))
 
 
 def _by_shard(shards: int, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -183,82 +193,94 @@ def _by_shard(shards: int, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]
         yield k, order[ends[k] : ends[k + 1]]
 
 
-def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names)
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of small whole numbers; their high bytes stand together, as they are mostly zero."""
+    planes = np.stack(columns).astype(np.int64).view(np.uint8).reshape(-1, 8)
+    return pa.compress(planes.T.tobytes(), "zstd", asbytes=True)
 
 
-def _owners(shards: int):
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, _, (text, _, _, codes) in _slices(batches):
-            ids, prints = batch["id"].to_numpy(), batch["print"].to_numpy()
-            rows = []
-            for k, at in _by_shard(shards, codes):
-                own, counts = np.unique(text[at], return_counts=True)
-                short = (codes[at] >> U64(32)).astype(np.uint32)
-                rows.append((k, *(c.tobytes() for c in (short, counts.astype(np.int32), ids[own], prints[own]))))
-            yield _packed(rows, ["shard", "codes", "counts", "ids", "prints"])
+def _unpacked(packed: bytes, count: int, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count * columns, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(columns, count)
 
-    return made
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=0)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
+
+
+_MESSAGE = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary())])
+_PIECES = _MESSAGE.append(pa.field("blob", pa.binary()))
 
 
-def _per_row(ids: np.ndarray, prints: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One row for each id and print with its values packed."""
-    order = np.lexsort((prints, ids))
-    ids, prints, values = ids[order], prints[order], values[order]
-    new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (prints[1:] != prints[:-1])
-    at = np.flatnonzero(new)
-    packed = [v.tobytes() for v in np.split(values, at[1:])] if len(at) else []
-    return pa.table({"id": ids[at], "print": prints[at], "found": pa.array(packed, pa.binary())})
+def _short(codes: np.ndarray) -> np.ndarray:
+    """By these bits owners are told apart within a shard; a chance match only keeps a piece more."""
+    return (codes >> U64(32)).astype(np.int64)
+
+
+def _owners(shards: int):
+    """The distinct owners that a bucket has in each shard."""
+
+    def made(table: pa.Table) -> pa.Table:
+        codes = _bucket_pieces(*_ordered(table)[1:])[3]
+        bucket, rows = table["bucket"][0].as_py(), []
+        for k, at in _by_shard(shards, codes):
+            own = np.unique(_short(codes[at]))
+            rows.append((k, bucket, len(own), _packed(_steps(own))))
+        return _table(rows, _MESSAGE)
+
+    return made
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """The owners in a shard that more than one document has, for each document."""
-    parts = []
-    for row in table.to_pylist():
-        counts = np.frombuffer(row["counts"], np.int32)
-        parts.append((np.frombuffer(row["codes"], np.uint32), *(np.repeat(np.frombuffer(row[c], np.int64), counts) for c in ("ids", "prints"))))
-    codes, ids, prints = (np.concatenate(c) for c in zip(*parts, strict=True))
+    """For each bucket one bit per owner in a shard: whether another bucket has it too."""
+    sizes = table["size"].to_numpy()
+    codes = np.concatenate([np.cumsum(_unpacked(p.as_py(), n)) for p, n in zip(table["packed"], sizes.tolist(), strict=True)])
     order = np.argsort(codes, kind="stable")
-    codes, ids, prints = codes[order], ids[order], prints[order]
-    starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-    use = np.repeat(several, np.diff(np.append(starts, len(codes))))
-    full = codes[use].astype(U64) << U64(32) | U64(table["shard"][0].as_py())
-    return _per_row(ids[use], prints[use], full)
+    same = codes[order[1:]] == codes[order[:-1]]
+    several = np.zeros(len(codes), bool)
+    several[order[1:][same]] = several[order[:-1][same]] = True
+    bits = [np.packbits(b).tobytes() for b in np.split(several, np.cumsum(sizes)[:-1])]
+    return pa.table([*(table[c] for c in ("shard", "bucket", "size")), pa.array(bits, pa.binary())], _MESSAGE)
 
 
 def _repeated_pieces(shards: int):
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets, (text, first, end, codes) in _slices(batches):
-            known = codes >> U64(32) << U64(32) | codes % U64(shards)
-            shared = np.zeros(len(codes), bool)
-            ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            for k, found in enumerate(batch["found"]):
-                if found.is_valid:
-                    owners = np.concatenate([np.frombuffer(f.as_buffer(), U64) for f in found])
-                    shared[ends[k] : ends[k + 1]] = np.isin(known[ends[k] : ends[k + 1]], owners)
-            text, first, end, codes = text[shared], first[shared], end[shared], codes[shared]
-            ids, prints = batch["id"].to_numpy(), batch["print"].to_numpy()
-            rows = []
-            for k, at in _by_shard(shards, codes):
+    """The pieces of a bucket whose owners several documents have, for each shard."""
+
+    def made(table: pa.Table, found: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        table, data, offsets = _ordered(table)
+        text, first, end, codes = _bucket_pieces(data, offsets)
+        bits = {k.as_py(): np.frombuffer(b.as_py(), np.uint8) for k, b in zip(found["shard"], found["packed"], strict=True)}
+        ids, rows = table["id"].to_numpy(), []
+        for k, at in _by_shard(shards, codes):
+            own, which = np.unique(_short(codes[at]), return_inverse=True)
+            # An owner is also shared if several texts of this bucket have it.
+            least, most = np.full(len(own), len(ids)), np.zeros(len(own), np.int64)
+            np.minimum.at(least, which, text[at])
+            np.maximum.at(most, which, text[at])
+            at = at[((least < most) | np.unpackbits(bits[k], count=len(own)).astype(bool))[which]]
+            if len(at):
                 blob = b"".join([data[a:b].tobytes() for a, b in zip(first[at].tolist(), end[at].tolist(), strict=True)])
-                columns = (ids[text[at]], prints[text[at]], first[at] - offsets[text[at]], (end - first)[at].astype(np.int32))
-                rows.append((k, pa.compress(blob, "zstd", asbytes=True), *(c.tobytes() for c in columns)))
-            yield _packed(rows, ["shard", "blob", "ids", "prints", "places", "lengths"])
+                packed = _packed(_steps(ids[text[at]]), _steps(first[at]), end[at] - first[at])
+                rows.append((k, bucket, len(at), packed, pa.compress(blob, "zstd", asbytes=True)))
+        return _table(rows, _PIECES)
 
     return made
 
 
 def _later_copies(table: pa.Table) -> pa.Table:
-    """Start and end of the windows in a shard that a document with a smaller id has too."""
+    """Where in each bucket the windows in a shard stand that a document with a smaller id has too."""
     parts = []
     for row in table.to_pylist():
-        lengths = np.frombuffer(row["lengths"], np.int32).astype(np.int64)
+        ids, places, lengths = _unpacked(row["packed"], row["size"], 3)
         blob = np.frombuffer(pa.decompress(row["blob"], int(lengths.sum()), "zstd", asbytes=True), np.uint8)
-        parts.append((blob, lengths, *(np.frombuffer(row[c], np.int64) for c in ("ids", "prints", "places"))))
-    data, lengths, ids, prints, places = (np.concatenate(c) for c in zip(*parts, strict=True))
+        parts.append((blob, lengths, np.cumsum(ids), np.cumsum(places)))
+    data, lengths, ids, places = (np.concatenate(c) for c in zip(*parts, strict=True))
     starts = np.cumsum(lengths) - lengths
     content = tx.span_hashes(data, starts, starts + lengths) + lengths.astype(U64)
     _, once, same = np.unique(content, return_index=True, return_inverse=True)
@@ -285,66 +307,54 @@ def _later_copies(table: pa.Table) -> pa.Table:
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1] + 1)
     first, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)) if len(owner) else np.zeros(0, np.int64)
-    spans = np.stack([places[owner[first]] + shift[first], places[owner[last]] + shift[last] + WINDOW], 1)
-    return _per_row(ids[owner[first]], prints[owner[first]], spans)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            rows = batch.slice(start, 1000)
-            kept, removed, spans = [], [], []
-            for text, found in zip(rows["text"], rows["found"], strict=True):
-                data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                parts, at, count = [], 0, 0
-                if found.is_valid:
-                    cuts = np.concatenate([np.frombuffer(f.as_buffer(), np.int64).reshape(-1, 2) for f in found])
-                    for a, b in cuts[np.argsort(cuts[:, 0])].tolist():
-                        if a > at or not count:
-                            parts.append(data[at:a])
-                            count += 1
-                        at = max(at, b)
-                parts.append(data[at:])
-                kept.append(b"".join(parts))
-                removed.append(len(data) - len(kept[-1]))
-                spans.append(count)
-            columns = [rows["rows"], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["rows", *ADDED])
+    start, length = places[owner[first]] + shift[first], shift[last] - shift[first] + WINDOW
+    ends = np.searchsorted(owner[first], np.cumsum([0, *table["size"].to_pylist()])).tolist()
+    rows = [
+        (k, bucket, b - a, _packed(_steps(start[a:b]), length[a:b]))
+        for k, bucket, a, b in zip(table["shard"].to_pylist(), table["bucket"].to_pylist(), ends[:-1], ends[1:], strict=True)
+        if a < b
+    ]
+    return _table(rows, _MESSAGE)
+
+
+def _cut(table: pa.Table, found: pa.Table) -> pa.Table:
+    """The rows of a bucket with what is left of their texts."""
+    table, data, offsets = _ordered(table)
+    change = np.zeros(len(data) + 1, np.int32)
+    for packed, size in zip(found["packed"], found["size"], strict=True):
+        start, length = _unpacked(packed.as_py(), size.as_py(), 2)
+        start = np.cumsum(start)
+        np.add.at(change, start, 1)
+        np.add.at(change, start + length, -1)
+    removed = np.cumsum(change[:-1], dtype=np.int32) > 0
+    spans = np.diff(np.searchsorted(tx.runs(removed, offsets)[0], offsets))
+    left = np.concatenate([[0], np.cumsum(~removed)])[offsets]
+    kept = [None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(data[~removed])]
+    kept = pa.Array.from_buffers(pa.binary(), len(left) - 1, kept)
+    return pa.table([table["row"], kept, pa.array(np.diff(offsets) - np.diff(left)), pa.array(spans.astype(np.int64))], ["row", *ADDED])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` without ``text`` but with ``kept``, the bytes left, ``n_removed`` and ``n_spans``."""
-    others = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", *ADDED)))
-    kind = others.schema.simpleString()
+    others = [c for c in docs.columns if c.lower() not in ("text", *ADDED)]
+    kind = docs.select(*(F.col(f"`{c}`") for c in others)).schema.simpleString()
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(8, total // (6 << 20) + 1)
-    keys = [
+    shards = max(8, total // (4 << 20) + 1)
+    buckets = max(16, int((total >> 20) ** 0.75 / 2))
+    texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.xxhash64("text").alias("print"),
-    ]
-    rows_of = docs.select(*keys, F.struct(*(F.col(f"`{c}`") for c in others.columns)).alias("row"))
-    rows_of = rows_of.groupBy("id", "print").agg(F.collect_list("row").alias("rows"))
-    docs = docs.select(*keys, "text")
-    # Both joins below take the texts in this one form, so that they are shuffled once.
-    texts = docs.groupBy("id", "print").agg(F.first("text").alias("text"))
-    rows = "id long, print long, found binary"
-
-    def with_found(found: DataFrame) -> DataFrame:
-        found = found.groupBy("id", "print").agg(F.collect_list("found").alias("found"))
-        return texts.join(found, ["id", "print"], "left")
-
-    def shard(made: Callable, frame: DataFrame, columns: str) -> DataFrame:
-        return frame.mapInArrow(made, "shard int, " + columns).groupBy("shard")
-
-    owners = shard(_owners(shards), docs, "codes binary, counts binary, ids binary, prints binary")
-    pieces = shard(
-        _repeated_pieces(shards),
-        with_found(owners.applyInArrow(_shared, rows)).where("found is not null"),
-        "blob binary, ids binary, prints binary, places binary, lengths binary",
+        "text",
+        F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"),
     )
-    cut = with_found(pieces.applyInArrow(_later_copies, rows)).join(rows_of, ["id", "print"]).select("rows", "text", "found")
-    cut = cut.mapInArrow(_cut, f"rows array<{kind}>, kept binary, n_removed long, n_spans long")
-    return cut.select(F.explode("rows").alias("row"), *ADDED).select("row.*", *ADDED)
+    # All three readings take the texts in this one form, so that they are shuffled once.
+    texts = texts.withColumn("bucket", F.pmod(F.xxhash64("id", "print"), F.lit(buckets)).cast("int")).groupBy("bucket")
+    message = "shard int, bucket int, size int, packed binary"
+    found = texts.applyInArrow(_owners(shards), message).groupBy("shard").applyInArrow(_shared, message)
+    pieces = texts.cogroup(found.groupBy("bucket")).applyInArrow(_repeated_pieces(shards), f"{message}, blob binary")
+    copies = pieces.groupBy("shard").applyInArrow(_later_copies, message)
+    cut = texts.cogroup(copies.groupBy("bucket")).applyInArrow(_cut, f"row {kind}, kept binary, n_removed long, n_spans long")
+    return cut.select("row.*", *ADDED)
 
 
 def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
