@@ -108,6 +108,16 @@ def test_repeats_travel_by_bucket_and_not_by_document():
     assert kept["n_removed"].to_pylist() == [460 - n for n in want] and kept["n_spans"].to_pylist() == [0] + [1] * 299
 
 
+def test_each_pair_of_a_group_is_a_candidate_in_one_turn_only():
+    count = 70
+    group = {"gram": [5] * count, "node": range(count), "place": [0] * count, "size": [64] * count, "component": range(count)}
+    group = pa.table(group | {"parts": [np.ones(jaccard.PARTS, np.uint16).tobytes()] * count})
+    turns = [jaccard._candidates(80, turn)(group) for turn in range(len(jaccard.HUBS))]
+    pairs = [p for t in turns for p in zip(t["a"].to_pylist(), t["b"].to_pylist(), strict=True)]
+    assert sorted(pairs) == [(a, b) for a in range(count) for b in range(a + 1, count)]
+    assert turns[0].num_rows == count - 1
+
+
 def test_near_duplicates_group_and_blank_texts_stay_alone(docs):
     found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, 5, 80).collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10, 11: 11}
@@ -191,3 +201,11 @@ def test_classifier_finds_held_out_toxic_texts(spark):
     kept = {r.doc_id: r.keep for r in quality.score_documents(made, quality.fit(made, labels)).collect()}
     assert sum(kept[i] == (i % 4 != 0) for i in range(300, 400)) >= 98
     assert quality.score_documents(made, quality.fit(made, labels.limit(0))).where("keep").count() == 400
+
+
+def test_quality_models_are_fitted_by_tasks(spark, monkeypatch):
+    made = spark.range(80).selectExpr("id AS doc_id", "if(id % 2 = 0, 'good words here', 'bad $$ text') AS text", "'en' AS lang", "'web' AS source")
+    labels = made.selectExpr("doc_id", "cast(1 - doc_id % 2 AS int) AS quality", "cast(doc_id % 2 AS int) AS toxic")
+    monkeypatch.setattr(quality, "cotrain", None)  # here only; tasks run in processes of their own
+    models = quality.fit(made, labels)
+    assert set(models) == set(quality.LABELS) and all(models.values())

@@ -37,6 +37,7 @@ from tillroll.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 16
 PARTS = 64
+HUBS = (1, 16, 32, 0)  # for each turn of comparisons; 0: all
 U64 = np.uint64
 
 
@@ -201,16 +202,20 @@ def _shared(percent: int):
     return made
 
 
-def _candidates(percent: int, hubs: int, seed: int):
+def _candidates(percent: int, turn: int):
     """Pairs of classes in one group of postings that may link and are not yet connected.
 
-    With ``hubs``, each class is paired with that many others at most, the same
-    ones in every group where they occur; without, with every one.
+    With ``HUBS`` for this turn, the classes that share an n-gram are paired with that
+    many of them at most, the same ones in every group where they occur; without, each
+    with every other one. Pairs that an earlier turn has made for an n-gram are left
+    out: either they are connected by now or they do not link.
     """
 
     def made(table: pa.Table) -> pa.Table:
-        gram, node, place, size, label = (table[c].to_numpy() for c in ("gram", "node", "place", "size", "component"))
-        parts = np.stack([np.frombuffer(v.as_py(), np.uint16) for v in table["parts"]]).astype(np.int32)
+        columns = [table[c].to_numpy() for c in ("gram", "node", "place", "size", "component")]
+        order = np.lexsort((columns[3], columns[0]))
+        gram, node, place, size, label = (c[order] for c in columns)
+        parts = np.stack([np.frombuffer(v.as_py(), np.uint16) for v in table["parts"]])[order]
         found = [np.zeros((0, 2), np.int64)]
 
         def keep(a: np.ndarray, b: np.ndarray) -> None:
@@ -218,27 +223,34 @@ def _candidates(percent: int, hubs: int, seed: int):
             need = -(-(na + nb) * percent // (100 + percent))
             fits = (label[a] != label[b]) & (np.minimum(na - place[a], nb - place[b]) >= need)
             a, b, need, both = a[fits], b[fits], need[fits], (na + nb)[fits]
-            fits = np.abs(parts[a] - parts[b]).sum(1) <= both - 2 * need
+            fits = np.abs(parts[a].astype(np.int32) - parts[b]).sum(1) <= both - 2 * need
             pairs = np.stack([node[a[fits]], node[b[fits]]], 1)
             found.append(np.unique(np.sort(pairs, 1), axis=0))
 
-        for k in range(max(hubs, 1)):
-            rank = tx.mix(node.view(U64) + U64(seed * 100 + k)) if hubs else size
-            order = np.lexsort((rank, gram))
-            first = np.ones(len(order), bool)
-            first[1:] = gram[order][1:] != gram[order][:-1]
-            start = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
-            if hubs:
-                keep(order, order[start])
-                continue
-            at, step = np.arange(len(order)), 1
+        # Those not yet paired with all others of their group, and the group's start for each.
+        left = np.arange(len(gram))
+        for earlier, hubs in enumerate(HUBS[: turn + 1]):
+            for k in range(hubs):
+                first = np.flatnonzero(np.diff(gram[left], prepend=-1))
+                if not len(first):
+                    break
+                rank = tx.mix(node[left].view(U64) + U64(earlier * 100 + k))
+                sizes = np.diff(np.append(first, len(left)))
+                is_hub = rank == np.repeat(np.minimum.reduceat(rank, first), sizes)
+                if earlier == turn:
+                    keep(left, np.repeat(left[is_hub], sizes))
+                left = left[~is_hub]
+        if not HUBS[turn]:
+            own = gram[left]
+            start = np.searchsorted(own, own)
+            at, step = np.arange(len(left)), 1
             while True:
                 at = at[at - step >= start[at]]
                 # Sizes ascend in a group: past the first that is too small, all are.
-                at = at[size[order[at - step]].astype(np.int64) * 100 >= size[order[at]].astype(np.int64) * percent]
+                at = at[size[left[at - step]].astype(np.int64) * 100 >= size[left[at]].astype(np.int64) * percent]
                 if not len(at):
                     break
-                keep(order[at], order[at - step])
+                keep(left[at], left[at - step])
                 step += 1
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -332,9 +344,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     fine = nodes.where("fine is not null").select("node", "fine")
     links = compared = None
     labels = nodes.select("node", "size", "parts", F.col("node").alias("component"))
-    for turn, hubs in enumerate((1, 16, 32, 0)):
+    for turn in range(len(HUBS)):
         grouped = postings.join(labels, "node").coalesce(shards).withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-        pairs = grouped.groupBy("shard").applyInArrow(_candidates(percent, hubs, turn), "a long, b long")
+        pairs = grouped.groupBy("shard").applyInArrow(_candidates(percent, turn), "a long, b long")
         pairs = pairs.checkpoint().coalesce(shards).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")

@@ -19,6 +19,7 @@ added ones are replaced.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -185,6 +186,17 @@ def _view_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _fitted(rows: pa.Table) -> pa.Table:
+    """The model of one label; sample rows of both labels are fitted side by side."""
+    rows = rows.sort_by("place").combine_chunks()
+    name = rows["name"][0].as_py()
+    features, ends = tx.utf8(rows["features"].chunk(0))
+    owners = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.diff(ends) // 4)
+    metadata = tx.utf8(rows["metadata"].chunk(0))[0].view(np.float32).reshape(rows.num_rows, -1)
+    model = cotrain(owners, features.view(np.int32), metadata, rows[name].fill_null(-1).to_numpy().astype(int))
+    return pa.table({"name": [name], "model": [pickle.dumps(model)]})
+
+
 def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000, most_unlabelled: int = 4000) -> dict[str, Model | None]:
     """Models for both labels from ``labels(doc_id, quality, toxic)`` and a sample of ``docs``."""
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(
@@ -195,15 +207,11 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000, most_unla
     pool = docs.select("doc_id").where("doc_id is not null").join(marks, "doc_id", "left_anti")
     pool = pool.orderBy(order).limit(most_unlabelled).select("doc_id", F.lit(None).cast("int").alias("poor"), F.lit(None).cast("int").alias("toxic"))
     sample = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(labelled.unionByName(pool)), "doc_id")
-    rows = sample.mapInArrow(_view_rows, "poor int, toxic int, features binary, metadata binary").toArrow()
-    if not rows.num_rows:
-        return dict.fromkeys(LABELS)
-    features = [np.frombuffer(v.as_py(), np.int32) for v in rows["features"]]
-    owners = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
-    features = np.concatenate(features)
-    metadata = np.stack([np.frombuffer(v.as_py(), np.float32) for v in rows["metadata"]])
-    rows = rows.select(LABELS)
-    return {name: cotrain(owners, features, metadata, rows[name].fill_null(-1).to_numpy().astype(int)) for name in LABELS}
+    rows = sample.mapInArrow(_view_rows, "poor int, toxic int, features binary, metadata binary")
+    # Rows are fitted in the order in which they are read.
+    rows = rows.withColumn("place", F.monotonically_increasing_id()).withColumn("name", F.explode(F.array(*map(F.lit, LABELS))))
+    fitted = rows.groupBy("name").applyInArrow(_fitted, "name string, model binary").collect()
+    return dict.fromkeys(LABELS) | {r["name"]: pickle.loads(r["model"]) for r in fitted}
 
 
 def score_documents(docs: DataFrame, models: dict[str, Model | None]) -> DataFrame:
