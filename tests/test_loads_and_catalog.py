@@ -9,7 +9,7 @@ import tempfile
 from tests.conftest import data_dir
 from tests.oracle import normalise
 from tillroll import schema as S
-from tillroll.plans import catalog, customers, loads, notices
+from tillroll.plans import catalog, customers, loads, notices, quality
 from tillroll.plans.refresh import daily_report_refresh
 from tillroll.sources.tables import RetailTables
 
@@ -67,3 +67,29 @@ def test_daily_refresh_rerun_replaces(spark):
     assert first == second and len(first) == 31
     top = spark.read.parquet(os.path.join(target, "reports", "top_customers"))
     assert _rows(top) == _rows(customers.top_customers(t))
+
+
+def _file_of(path):
+    return path.split(".parquet")[0].rsplit("/", 1)[-1]
+
+
+def test_checking_one_table_leaves_the_others_unread(spark):
+    t = RetailTables.read(spark, data_dir("sf0.001"))
+    report = loads.constraint_report(t)
+    found = report.where(f"table_name = '{S.CUSTOMER_DIM}'")
+    assert {_file_of(f) for f in found.inputFiles()} == {S.CUSTOMER_DIM}
+    assert _rows(found) == normalise(tuple(r) for r in report.collect() if r["table_name"] == S.CUSTOMER_DIM)
+
+
+def test_daily_refresh_checks_the_raw_tables_once(spark, monkeypatch):
+    t = RetailTables.read(spark, data_dir("sf0.001"))
+    target = tempfile.mkdtemp(prefix="run-refresh-")
+    expected = loads.constraint_report(t)
+    calls = []
+    for name, audit in list(quality.AUDITS.items()):
+        monkeypatch.setitem(quality.AUDITS, name, lambda t, n=name, a=audit: calls.append(n) or a(t))
+    daily_report_refresh(t, target, AS_OF)
+    assert sorted(calls) == sorted(quality.AUDITS)
+    for table in S.TABLES:
+        stored = spark.read.parquet(os.path.join(target, "conformed", "constraints", table))
+        assert _rows(stored) == _rows(expected.where(f"table_name = '{table}'"))

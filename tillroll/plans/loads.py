@@ -35,26 +35,29 @@ def conformed(t: RetailTables, table: str) -> DataFrame:
     return t.raw(table)
 
 
-def constraint_report(t: RetailTables) -> DataFrame:
+def constraint_report(t: RetailTables, audits: dict[str, DataFrame] | None = None) -> DataFrame:
     """All declared-constraint violations of the five tables in one shape.
 
     Columns: table_name, check (not_null, primary_key, foreign_key,
     over_length), column_name, key_value and rows (offending rows).
+    ``audits`` has the results of :data:`~tillroll.plans.quality.AUDITS` for ``t`` where
+    they are stored already; without it they are computed.
     """
-    not_null = quality.not_null_violations(t).where(F.col("null_rows") > 0).select(
+    found = audits or {name: audit(t) for name, audit in quality.AUDITS.items()}
+    not_null = found["not_null_violations"].where(F.col("null_rows") > 0).select(
         "table_name", F.lit("not_null").alias("check"), "column_name",
         F.lit(None).cast("string").alias("key_value"), F.col("null_rows").alias("rows"),
     )
-    keys = quality.primary_key_violations(t).select(
+    keys = found["primary_key_violations"].select(
         "table_name", F.lit("primary_key").alias("check"),
         F.lit(None).cast("string").alias("column_name"), "key_value", F.col("row_count").alias("rows"),
     )
-    orphans = quality.foreign_key_orphans(t).select(
+    orphans = found["foreign_key_orphans"].select(
         F.split("child_column", r"\.").getItem(0).alias("table_name"), F.lit("foreign_key").alias("check"),
         F.split("child_column", r"\.").getItem(1).alias("column_name"), "key_value",
         F.col("child_rows").alias("rows"),
     )
-    widths = quality.over_length_values(t).select(
+    widths = found["over_length_values"].select(
         "table_name", F.lit("over_length").alias("check"), "column_name",
         F.lit(None).cast("string").alias("key_value"), F.col("violations").alias("rows"),
     )
@@ -67,13 +70,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def load_table(t: RetailTables, table: str, target_dir: str) -> DataFrame:
+def load_table(
+    t: RetailTables, table: str, target_dir: str, audits: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Conform one table, write it and its constraint report, and return the written rows.
 
     For the sales table the raw rows whose quantity text is not a number are
-    also written, to ``<target_dir>/rejected_quantity``.
+    also written, to ``<target_dir>/rejected_quantity``. Stored ``audits`` of ``t`` are
+    read instead of computed, see :func:`constraint_report`.
     """
-    report = constraint_report(t).where(F.col("table_name") == table)
+    report = constraint_report(t, audits).where(F.col("table_name") == table)
     report.write.mode("overwrite").parquet(os.path.join(target_dir, "constraints", table))
     if table == S.SALES:
         quality.malformed_quantities(t).write.mode("overwrite").parquet(
@@ -82,6 +88,8 @@ def load_table(t: RetailTables, table: str, target_dir: str) -> DataFrame:
     return write_table(conformed(t, table), os.path.join(target_dir, table))
 
 
-def load_all(t: RetailTables, target_dir: str) -> dict[str, DataFrame]:
+def load_all(
+    t: RetailTables, target_dir: str, audits: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """Load the five tables into ``target_dir``; returns the written tables by name."""
-    return {table: load_table(t, table, target_dir) for table in S.TABLES}
+    return {table: load_table(t, table, target_dir, audits) for table in S.TABLES}

@@ -9,6 +9,7 @@ on every child row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -81,7 +82,6 @@ def over_length_values(t: RetailTables) -> DataFrame:
     for table, widths in S.DECLARED_WIDTHS.items():
         found = [
             F.struct(
-                F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.lit(width).cast("int").alias("declared_width"),
                 F.count_if(F.char_length(column) > width).alias("violations"),
@@ -89,10 +89,21 @@ def over_length_values(t: RetailTables) -> DataFrame:
             )
             for column, width in widths
         ]
-        frames.append(t.raw(table).agg(F.array(*found).alias("found")).select(F.inline("found")))
+        # The table's name stays out of the array, so that a filter on it leaves the other tables unread.
+        widest = t.raw(table).agg(F.array(*found).alias("found"))
+        frames.append(widest.select(F.lit(table).alias("table_name"), F.inline("found")))
     return _union(frames).where(F.col("violations") > 0)
 
 
+#: The audits of the declared constraints, by the name of their report.
+AUDITS: dict[str, Callable[[RetailTables], DataFrame]] = {
+    "not_null_violations": not_null_violations,
+    "primary_key_violations": primary_key_violations,
+    "foreign_key_orphans": foreign_key_orphans,
+    "over_length_values": over_length_values,
+}
+
+
 def _column_profile(table: str, field: T.StructField, sketch_bits: int) -> F.Column:
     """One row of the profile, as aggregates over the table; null where a figure doesn't fit the column's type."""
     column, kind = F.col(field.name), field.dataType

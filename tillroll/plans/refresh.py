@@ -1,8 +1,8 @@
 """The daily job: load and validate all tables, compute every report, write each one.
 
-1. The five tables are conformed and written (:mod:`tillroll.plans.loads`),
-   each with its constraint report.
-2. The four constraint audits are written as tables.
+1. The four constraint audits of the raw tables are written as tables.
+2. The five tables are conformed and written (:mod:`tillroll.plans.loads`),
+   each with its constraint report, which is taken from the written audits.
 3. The reports run at one pinned ``as_of`` against the *written* conformed
    tables, so they share one consistent snapshot and do not redo the
    conforming work. Reports built on another report read that report's written
@@ -28,13 +28,6 @@ from tillroll.plans import complaints, customers, inventory, loads, notices, qua
 from tillroll.plans.customers import COUPON_TEXT
 from tillroll.sources.tables import RetailTables
 
-AUDITS: dict[str, Callable[[RetailTables], DataFrame]] = {
-    "not_null_violations": quality.not_null_violations,
-    "primary_key_violations": quality.primary_key_violations,
-    "foreign_key_orphans": quality.foreign_key_orphans,
-    "over_length_values": quality.over_length_values,
-}
-
 # Reports computed from the tables, with the report date where they use one.
 REPORTS: dict[str, Callable[[RetailTables, dt.date], DataFrame]] = {
     "oldest_customers": lambda t, d: customers.oldest_customers(t),
@@ -109,15 +102,6 @@ def daily_report_refresh(t: RetailTables, target_dir: str, as_of: dt.date | None
     as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     tables_dir = os.path.join(target_dir, "conformed")
     reports_dir = os.path.join(target_dir, "reports")
-    written = loads.load_all(t, tables_dir)
-    snapshot = conformed_tables(written)
-    # The raw tables are audited (the conformed customers have no repeated keys left).
-    snapshot.customer_dim, snapshot.product_dim, snapshot.product_sales_fact = (
-        t.customer_dim,
-        t.product_dim,
-        t.product_sales_fact,
-    )
-
     counts: list[tuple[str, int]] = []
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -125,8 +109,16 @@ def daily_report_refresh(t: RetailTables, target_dir: str, as_of: dt.date | None
         counts.append((name, table.count()))
         return table
 
-    for name, audit in AUDITS.items():
-        write(name, audit(snapshot))
+    # The raw tables are audited (the conformed customers have no repeated keys left).
+    audits = {name: write(name, audit(t)) for name, audit in quality.AUDITS.items()}
+    written = loads.load_all(t, tables_dir, audits)
+    snapshot = conformed_tables(written)
+    snapshot.customer_dim, snapshot.product_dim, snapshot.product_sales_fact = (
+        t.customer_dim,
+        t.product_dim,
+        t.product_sales_fact,
+    )
+
     produced: dict[str, DataFrame] = {}
     for name, report in REPORTS.items():
         produced[name] = write(name, report(snapshot, as_of))
