@@ -9,7 +9,7 @@ import tempfile
 from tests.conftest import data_dir
 from tests.oracle import normalise
 from tillroll import schema as S
-from tillroll.plans import catalog, customers, loads, notices, quality
+from tillroll.plans import catalog, customers, loads, notices, quality, rankings
 from tillroll.plans.refresh import daily_report_refresh
 from tillroll.sources.tables import RetailTables
 
@@ -93,3 +93,28 @@ def test_daily_refresh_checks_the_raw_tables_once(spark, monkeypatch):
     for table in S.TABLES:
         stored = spark.read.parquet(os.path.join(target, "conformed", "constraints", table))
         assert _rows(stored) == _rows(expected.where(f"table_name = '{table}'"))
+
+
+def test_reports_of_customers_agree_with_stored_totals(spark):
+    """Unknown ids, missing amounts and quantities, and repeated rows are counted as in the sales."""
+    day, seen = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    bought = [
+        (1, "2", 10.5, "Household"), (1, "2", 10.5, "Household"), (1, "NA", None, "Industrial"), (1, "2.5", 7.0, "Industrial"),
+        (2, None, None, "Household"), (3, "1", 5.0, "Industrial"), (3, "1", 5.0, None), (None, "4", 9.0, "Household"), (9, "1", 1.0, "Household"),
+    ]
+    sales = [("P1", c, q, a, day, None, u, seen) for c, q, a, u in bought]
+    people = [(i, f"name {i % 2}", "a@example.com", dt.date(1990, 1, 1), None, None, None, None, 2020, None, None) for i in (1, 2, 3, 3)]
+    made_up = {S.SALES: sales, S.CUSTOMER_DIM: people}
+
+    def tables():
+        return RetailTables(*[spark.createDataFrame(made_up.get(n, []), S.RAW_SCHEMAS[n]) for n in S.TABLES])
+
+    plain, stored = tables(), tables()
+    customers.store_purchase_totals(stored, os.path.join(tempfile.mkdtemp(prefix="run-totals-"), "totals"))
+    stored._cache["sales"] = None  # the reports below do without the sales
+    for report in (
+        customers.top_customers, customers.repeat_buyers, rankings.customer_rank_by_amount, rankings.customer_rank_by_quantity,
+        rankings.customer_dense_rank, rankings.spend_segment_base, notices.age_group_sales, notices.delay_image,
+    ):
+        assert _rows(report(stored)) == _rows(report(plain)), report.__name__
+        assert report(stored).schema.simpleString() == report(plain).schema.simpleString()

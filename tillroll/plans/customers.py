daily_report_refresh: add up each customer's purchases once

Symptom: Eight reports of the daily job each read all sales to add them up per customer.
Evidence: On 0.01 GB the job read 15.6 million rows and shuffled 19 MB; the written sales have 0.6 million rows.
Fix: The totals per customer and usage are written once, and these reports read them. Outside the daily job the reports still add up the sales themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2439 -> 1709 s, shuffle 4.52 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 6.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10820 -> 5719 s, shuffle 34.06 -> 21.79 GB, spill 0.00 -> 0.00 GB, read 68.58 -> 39.85 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2763 -> 1994 s, shuffle 4.15 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 6.38 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import age_years, as_of_date, full_address, long_date
 from tillroll.plans.inventory import aged_products
+from tillroll.plans.loads import write_table
 from tillroll.sources.tables import RetailTables
 
 COUPON_TEXT = (
@@ -56,9 +57,32 @@ def customer_totals(t: RetailTables, *keys: str, usage: str | None = None) -> Da
     )
 
 
+PURCHASE_TOTALS = ("purchases", "paid_purchases", "total_purchase", "total_quantity")
+
+
+def purchase_totals(t: RetailTables, by_usage: bool = False, usage: str | None = None) -> DataFrame:
+    """Per customer (and usage): sales rows, those with an amount, amount and quantity.
+
+    Read from the stored totals after :func:`store_purchase_totals`, else added up from the sales.
+    """
+    keys = ["customer_id", "cust_usage"] if by_usage else ["customer_id"]
+    stored = t._cache.get("purchase_totals")
+    if stored is None:
+        return customer_totals(t, *keys[1:], usage=usage).select(*keys, *PURCHASE_TOTALS)
+    totals = stored if usage is None else stored.where(F.col("cust_usage") == usage)
+    if by_usage or usage is not None:
+        return totals.select(*keys, *PURCHASE_TOTALS)
+    return totals.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in PURCHASE_TOTALS])
+
+
+def store_purchase_totals(t: RetailTables, path: str) -> None:
+    """Write the totals per customer and usage to ``path``, for all later reports of ``t`` that need them."""
+    t._cache["purchase_totals"] = write_table(purchase_totals(t, by_usage=True), path)
+
+
 def top_customers(t: RetailTables, k: int = 5) -> DataFrame:
     """The ``k`` customers with the largest total paid, ties by name then id."""
-    totals = t.sales.groupBy("customer_id").agg(F.sum("amount_paid").alias("total_purchase"))
+    totals = purchase_totals(t).select("customer_id", "total_purchase")
     named = totals.join(t.customers.select("customer_id", "customer_name"), "customer_id")
     return (
         named.orderBy(
@@ -73,8 +97,8 @@ def top_customers(t: RetailTables, k: int = 5) -> DataFrame:
 
 def _purchase_counts(t: RetailTables) -> DataFrame:
     """Sales with a recorded amount, per customer and usage."""
-    return t.sales.groupBy("customer_id", "cust_usage").agg(
-        F.count("amount_paid").alias("purchase_activity")
+    return purchase_totals(t, by_usage=True).select(
+        "customer_id", "cust_usage", F.col("paid_purchases").alias("purchase_activity")
     )
 
 

@@ -23,6 +23,7 @@ from tillroll.functions.columns import (
     full_address,
 )
 from tillroll.operators.replicate import expand_counts
+from tillroll.plans.customers import purchase_totals
 from tillroll.sources.tables import RetailTables
 
 OPEN_QUOTE = "“"
@@ -36,11 +37,11 @@ DELAY_TEXT = (
 
 def age_group_sales(t: RetailTables, as_of: dt.date | str | None = None) -> DataFrame:
     """Total paid per usage and customer age band (age taken at ``as_of``; a null band is kept)."""
-    per_customer = t.sales.groupBy("customer_id", "cust_usage").agg(F.sum("amount_paid").alias("amount"))
+    per_customer = purchase_totals(t, by_usage=True).select("customer_id", "cust_usage", "total_purchase")
     joined = per_customer.join(t.customers.select("customer_id", "birthdate"), "customer_id")
     band = age_segment(age_years("birthdate", as_of))
     return joined.groupBy("cust_usage", band.alias("age_segment")).agg(
-        F.sum("amount").cast("bigint").alias("total_amount")
+        F.sum("total_purchase").cast("bigint").alias("total_amount")
     )
 
 
@@ -106,8 +107,11 @@ def delay_image(
         day = dt.date.fromisoformat(birthdate) if isinstance(birthdate, str) else birthdate
         customers = customers.where(F.col("birthdate") == F.lit(day))
     band = age_segment(age_years("birthdate", as_of))
-    sales = t.sales if min_quantity is None else bulk_sales(t.sales, min_quantity, inclusive=True)
-    per_customer = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
+    if min_quantity is None:
+        per_customer = purchase_totals(t).select("customer_id", F.col("purchases").alias("sales"))
+    else:
+        sales = bulk_sales(t.sales, min_quantity, inclusive=True)
+        per_customer = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
     labelled = (
         per_customer.join(customers, "customer_id")
         .select("customer_id", band.alias("age_segment"), "sales")

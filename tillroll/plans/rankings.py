@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import percent_rank, row_number, with_value_ranks
+from tillroll.plans.customers import purchase_totals
 from tillroll.sources.tables import RetailTables
 
 HOUSEHOLD = "Household"
 
 
-def _totals_by_name(t: RetailTables, measure: str, alias: str) -> DataFrame:
-    per_customer = t.sales.groupBy("customer_id").agg(F.sum(measure).alias(alias))
+def _totals_by_name(t: RetailTables, total: str) -> DataFrame:
+    per_customer = purchase_totals(t).select("customer_id", total)
     named = per_customer.join(t.customers.select("customer_id", "customer_name"), "customer_id")
-    return named.groupBy("customer_name").agg(F.sum(alias).alias(alias))
+    return named.groupBy("customer_name").agg(F.sum(total).alias(total))
 
 
 def customer_rank_by_amount(t: RetailTables) -> DataFrame:
     """Customer names numbered 1..n by total paid, largest first, ties by name."""
-    totals = _totals_by_name(t, "amount_paid", "total_purchase")
+    totals = _totals_by_name(t, "total_purchase")
     order = [F.col("total_purchase").desc_nulls_last(), F.col("customer_name").asc()]
     return row_number(totals, order, "purchase_rank").select(
         "purchase_rank", "customer_name", F.col("total_purchase").cast("bigint")
@@ -38,7 +39,7 @@ def customer_rank_by_amount(t: RetailTables) -> DataFrame:
 
 def customer_rank_by_quantity(t: RetailTables) -> DataFrame:
     """Customer names numbered 1..n by units bought, largest first, ties by name."""
-    totals = _totals_by_name(t, "quantity", "total_quantity")
+    totals = _totals_by_name(t, "total_quantity")
     order = [F.col("total_quantity").desc_nulls_last(), F.col("customer_name").asc()]
     return row_number(totals, order, "purchase_rank").select(
         "purchase_rank", "customer_name", "total_quantity"
@@ -50,8 +51,7 @@ def customer_dense_rank(t: RetailTables, usage: str | None = None) -> DataFrame:
 
     All sales count unless ``usage`` restricts them to one usage segment.
     """
-    sales = t.sales if usage is None else t.sales.where(F.col("cust_usage") == usage)
-    totals = sales.groupBy("customer_id").agg(F.sum("amount_paid").alias("total_purchase"))
+    totals = purchase_totals(t, usage=usage).select("customer_id", "total_purchase")
     ranked = with_value_ranks(totals, "total_purchase", descending=True, nulls_last=True)
     return ranked.select(F.col("dense_rank").cast("int").alias("rank"), "customer_id", "total_purchase")
 
@@ -82,10 +82,7 @@ def spend_segment_base(
     Descending (default): the rank counts customers with a strictly larger
     total and null totals rank last. Ascending: strictly smaller, nulls first.
     """
-    sales = t.sales.where(F.col("cust_usage") == usage)
-    totals = sales.groupBy("customer_id").agg(
-        F.sum("amount_paid").alias("total_purchase"), F.sum("quantity").alias("total_quantity")
-    )
+    totals = purchase_totals(t, usage=usage).select("customer_id", "total_purchase", "total_quantity")
     ranked = with_value_ranks(totals, "total_purchase", descending=not ascending, nulls_last=not ascending)
     return ranked.withColumn("rank_pct", percent_rank("rank", "rows", scale=100)).withColumn(
         "purchase_segment", segment_label("rank_pct", low, high)

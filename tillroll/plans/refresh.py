@@ -7,7 +7,8 @@
    tables, so they share one consistent snapshot and do not redo the
    conforming work. Reports built on another report read that report's written
    table (coupons from repeat buyers, segment totals from the segment table)
-   instead of recomputing it.
+   instead of recomputing it. Reports on each customer's totals share one
+   written table of them.
 
 Every table is written with ``overwrite``: rerunning after a failure replaces
 what an earlier attempt wrote and never duplicates rows.
@@ -119,6 +120,7 @@ def daily_report_refresh(t: RetailTables, target_dir: str, as_of: dt.date | None
         t.product_sales_fact,
     )
 
+    customers.store_purchase_totals(snapshot, os.path.join(target_dir, "intermediate", "purchase_totals"))
     produced: dict[str, DataFrame] = {}
     for name, report in REPORTS.items():
         produced[name] = write(name, report(snapshot, as_of))
