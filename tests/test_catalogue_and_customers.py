@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -137,6 +138,23 @@ def test_cube_counts_each_buyer_once(spark):
     assert len([k for k in cube if k[0].count(",") == 3]) == 4
 
 
+def test_cube_groups_by_the_name_of_categories(spark):
+    """Categories of one name are one; those without a name count as unknown. Names don't travel with the sales."""
+    names = {1: "Tea", 2: "Tea", 3: None, 4: "Art"}
+    t = retail(
+        spark,
+        categories=[{"category_id": i, "category_name": n} for i, n in names.items()],
+        products=[product(f"P{i}", i) for i in (*names, 99)],
+        customers=[customer(1, "A", state="Goa"), customer(1, "A", state="Goa")],
+        sales=[*[sale(1, 2, product_id=f"P{i}") for i in (*names, 99, 100)], sale(None, 1, product_id="P4")],
+    )
+    cube = dashboards.sales_cube(t)
+    rows = {r.category_name: (r.purchases, r.buyers, r.total_amount) for r in cube.where("grouped_by = 'category_name'").collect()}
+    assert rows == {"Tea": (2, 1, 4), None: (3, 1, 6), "Art": (2, 1, 3)}
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", cube._jdf.queryExecution().executedPlan().toString())
+    assert exchanges and not any("category_name" in keys for keys in exchanges)
+
+
 def test_revenue_classes_compare_exact_shares(spark):
     amounts = {"a": 40, "b": 40, "c": 15, "d": 5, "e": 0, "f": -3}
     t = retail(spark, products=[product(p) for p in [*amounts, "unsold"]], sales=[sale(1, v, product_id=p) for p, v in amounts.items()])

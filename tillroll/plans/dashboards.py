@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import RetailTables
@@ -24,14 +24,18 @@ def sales_cube(t: RetailTables) -> DataFrame:
     These rows are gathered per customer, and each customer gives every combination of
     values once, so that counting them counts distinct buyers. What is gathered is at most
     one row for each year, category and usage, however much a customer buys. A customer
-    has one state, so counts over several states are plain sums.
+    has one state, so counts over several states are plain sums. Rows carry a number for
+    the category's name, which is looked up for the finished totals.
     """
     sales = t.sales.select("customer_id", "product_id", F.year("purchase_date").alias("purchase_year"), "cust_usage", "amount_paid")
-    categories = F.broadcast(t.categories.select("category_id", "category_name"))
-    inner = [c for c in CUBE if c != "state"]
+    number = F.dense_rank().over(Window.orderBy("category_name"))
+    categories = t.categories.select(
+        "category_id", "category_name", F.when(F.col("category_name").isNotNull(), number).alias("category")
+    )
+    inner = ["purchase_year", "category", "cust_usage"]
     cells = (
         sales.join(t.products.select("product_id", "category_id").hint("shuffle_hash"), "product_id", "left")
-        .join(categories, "category_id", "left")
+        .join(F.broadcast(categories.drop("category_name")), "category_id", "left")
         .groupBy("customer_id", *inner)
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount_paid").alias("amount"))
     )
@@ -70,8 +74,10 @@ def sales_cube(t: RetailTables) -> DataFrame:
         F.sum("buyers").alias("buyers"),
         F.sum("amount").alias("total_amount"),
     )
-    return cube.select(
-        F.concat_ws(",", *[F.when(F.col(f"_by_{c}"), F.lit(c)) for c in CUBE]).alias("grouped_by"),
+    names = categories.select("category", "category_name").dropDuplicates(["category"])
+    grouped = zip(("purchase_year", "category", "state", "cust_usage"), CUBE, strict=True)
+    return cube.join(F.broadcast(names), "category", "left").select(
+        F.concat_ws(",", *[F.when(F.col(f"_by_{c}"), F.lit(name)) for c, name in grouped]).alias("grouped_by"),
         *CUBE,
         "purchases",
         "buyers",
