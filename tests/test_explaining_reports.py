@@ -134,6 +134,11 @@ def test_buyers_are_shown_only_in_groups(spark, folder, k):
     assert got == settled(buyers, k)
 
 
+def test_groups_of_buyers_are_settled_once(spark):
+    t = RetailTables.read(spark, data_dir("sf0.001"))
+    assert "Window" not in export.shown_buyers(t, "2024-01-01")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_export_keeps_every_sale_and_hides_ids(spark, tmp_path):
     t = retail(
         spark,

@@ -31,8 +31,8 @@ def shown_buyers(t: RetailTables, as_of: dt.date | str | None = None, k: int = 1
 
     Buyers whose state, city and age band are shared by ``k`` or more keep all three. The
     others are grouped by state and age band, and those still left by state. The groups are
-    settled on their counts alone, a table of places and age bands; buyers then look up
-    their group, and large groups are looked up without a shuffle.
+    settled on their counts alone, a table of places and age bands that is stored once;
+    buyers then look up their group, and large groups are looked up without a shuffle.
     """
     ensure_checkpoint_dir(t.spark)
     known = t.customers.select("customer_id", "state", "city", age_segment(age_years("birthdate", as_of)).alias("age_segment"))
@@ -47,7 +47,7 @@ def shown_buyers(t: RetailTables, as_of: dt.date | str | None = None, k: int = 1
         groups = groups.withColumn("_left", left_over(*keys)).withColumn(
             "_settled", F.coalesce("_settled", F.when(F.col("_left") >= k, kept))
         )
-    found = join_values(buyers, groups.drop("_left"), SHOWN)
+    found = join_values(buyers, groups.drop("_left").checkpoint(), SHOWN)
     least = {"state": 1, "city": 3, "age_segment": 2}
     return found.select("customer_id", *[F.when(F.col("_settled") >= n, F.col(c)).alias(c) for c, n in least.items()])
 
